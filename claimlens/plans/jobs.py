@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators import marts, staging
+from claimlens.operators import analytics, claims, current_state, enrichment, marts, quality, reports, staging
 from claimlens.plans.inputs import Inputs
 
 
@@ -60,3 +60,212 @@ def deduction_anomalies(spark: SparkSession, base: str) -> DataFrame:
 def trailing_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
     return marts.trailing_anomaly_scores(i.deductions, i.retailers)
+
+
+# --- enrichment and reports over the marts ---------------------------------
+
+def enrich_deductions(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return enrichment.enrich_deductions(i.deductions, i.shipments, i.retailers, i.warehouses, i.products,
+                                        i.carriers)
+
+
+def kpi_totals(spark: SparkSession, base: str) -> DataFrame:
+    return reports.kpi_totals(executive_kpis(spark, base))
+
+
+def quarterly_overview(spark: SparkSession, base: str) -> DataFrame:
+    return reports.quarterly_overview(executive_kpis(spark, base))
+
+
+def kpi_series(spark: SparkSession, base: str, metric: str = "gross_deductions") -> DataFrame:
+    return reports.kpi_series(executive_kpis(spark, base), metric)
+
+
+def retailer_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.retailer_summary(retailer_performance(spark, base))
+
+
+def warehouse_summary(spark: SparkSession, base: str) -> DataFrame:
+    return reports.warehouse_summary(warehouse_otif(spark, base))
+
+
+def top_retailers(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    return reports.top_retailers(retailer_performance(spark, base), n)
+
+
+def top_warehouses(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    return reports.top_warehouses(warehouse_otif(spark, base), n)
+
+
+def fastest_growing_reasons(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    return reports.fastest_growing_reasons(reason_code_trends(spark, base), n)
+
+
+def reason_code_list(spark: SparkSession, base: str) -> DataFrame:
+    return reports.reason_code_list(reason_code_trends(spark, base))
+
+
+def reason_history(spark: SparkSession, base: str, code: str = "SHORT-SHIP") -> DataFrame:
+    return reports.reason_history(reason_code_trends(spark, base), code)
+
+
+def anomaly_view(spark: SparkSession, base: str, only_anomalies: bool = True) -> DataFrame:
+    return reports.anomaly_view(deduction_anomalies(spark, base), only_anomalies)
+
+
+def top_anomalies(spark: SparkSession, base: str, n: int = 5) -> DataFrame:
+    return reports.top_anomalies(deduction_anomalies(spark, base), n)
+
+
+def top_spikes(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
+    return reports.top_spikes(deduction_anomalies(spark, base), n)
+
+
+def dataset_summary(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return reports.dataset_summary(i.raw("shipments"), i.raw("deductions"), i.raw("promotions"))
+
+
+# --- claim rules -------------------------------------------------------------
+
+def derive_shipment_status(spark: SparkSession, base: str) -> DataFrame:
+    return claims.derive_shipment_status(Inputs(spark, base).raw("shipments"))
+
+
+def adjudicate_claims(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return claims.adjudicate_claims(i.deductions, i.shipments, i.retailers, i.reason_codes)
+
+
+def link_promotions(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return claims.link_promotions(i.deductions, i.promotions)
+
+
+def audit_claim_amounts(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return claims.audit_claim_amounts(i.deductions, i.retailers)
+
+
+# --- current state and analyses ---------------------------------------------
+
+def current_claims_upsert(spark: SparkSession, base: str) -> DataFrame:
+    return current_state.latest_versions(Inputs(spark, base).deductions)
+
+
+def top_claimed_skus(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
+    i = Inputs(spark, base)
+    return analytics.top_claimed_skus(i.deductions, i.products, n)
+
+
+def claim_lag_profile(spark: SparkSession, base: str, late_days: int = 45) -> DataFrame:
+    i = Inputs(spark, base)
+    return analytics.claim_lag_profile(i.deductions, i.shipments, late_days)
+
+
+def approx_resolution_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.approx_resolution_quantiles(Inputs(spark, base).deductions)
+
+
+def approx_claimed_shipments(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.approx_claimed_shipments(Inputs(spark, base).deductions)
+
+
+def audit_sample_claims(spark: SparkSession, base: str, k: int = 50, seed: int = 7) -> DataFrame:
+    return analytics.audit_sample_claims(current_claims_upsert(spark, base), k, seed)
+
+
+def dispute_worklist(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return analytics.dispute_worklist(current_state.latest_versions(i.deductions), i.retailers)
+
+
+def dispute_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.dispute_outcome_summary(current_claims_upsert(spark, base))
+
+
+def root_cause_summary(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.root_cause_summary(enrich_deductions(spark, base))
+
+
+def carrier_performance(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return analytics.carrier_performance(i.shipments, i.deductions, i.carriers)
+
+
+def product_deduction_summary(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return analytics.product_deduction_summary(i.deductions, i.shipments, i.products)
+
+
+def lane_claim_rates(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return analytics.lane_claim_rates(i.shipments, i.deductions)
+
+
+def retailer_otif_rate(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return analytics.retailer_otif_rate(i.shipments, i.retailers)
+
+
+def channel_quarter_rollup(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return analytics.channel_quarter_rollup(i.deductions, i.retailers)
+
+
+def retailer_bucket_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.retailer_bucket_pivot(enrich_deductions(spark, base))
+
+
+def late_claim_restatements(spark: SparkSession, base: str, grace_days: int = 45) -> DataFrame:
+    return analytics.late_claim_restatements(Inputs(spark, base).deductions, grace_days)
+
+
+def promotion_claim_summary(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return analytics.promotion_claim_summary(i.deductions, i.promotions)
+
+
+# --- data quality ------------------------------------------------------------
+
+def raw_quality_profile(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return quality.raw_quality_profile({t: i.raw(t) for t in ("shipments", "deductions", "promotions")})
+
+
+def orphan_key_report(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return quality.orphan_key_report(i.deductions, {
+        "shipment": i.shipments, "retailer": i.retailers, "warehouse": i.warehouses,
+        "sku": i.products, "carrier": i.carriers})
+
+
+def duplicate_claim_versions(spark: SparkSession, base: str) -> DataFrame:
+    return quality.duplicate_claim_versions(Inputs(spark, base).raw("deductions"))
+
+
+def retailer_name_collisions(spark: SparkSession, base: str) -> DataFrame:
+    return quality.retailer_name_collisions(Inputs(spark, base).retailers)
+
+
+def shipment_status_mismatches(spark: SparkSession, base: str) -> DataFrame:
+    return quality.shipment_status_mismatches(Inputs(spark, base).raw("shipments"))
+
+
+def validity_evidence_mismatch(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return quality.validity_evidence_mismatch(i.deductions, i.shipments)
+
+
+def overlapping_promotions(spark: SparkSession, base: str) -> DataFrame:
+    return quality.overlapping_promotions(Inputs(spark, base).promotions)
+
+
+def unmatched_promo_claims(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return quality.unmatched_promo_claims(i.deductions, i.promotions)
+
+
+def double_dip_claims(spark: SparkSession, base: str) -> DataFrame:
+    return quality.double_dip_claims(current_claims_upsert(spark, base))
