@@ -41,7 +41,14 @@ def executive_kpis(deductions: DataFrame, shipments: DataFrame) -> DataFrame:
     NULL revenue. Changes compare rounded values with the previous quarter
     present (the first quarter shows 0 and ``better``).
     """
-    qd = deductions.groupBy("fiscal_quarter").agg(
+    return kpis_from_totals(quarter_claim_totals(deductions), quarter_revenue(shipments))
+
+
+def quarter_claim_totals(deductions: DataFrame) -> DataFrame:
+    """Per fiscal quarter: claim counts, exact money sums and mean resolution
+    days of disputed claims. Every column is an additive (or mean) aggregate,
+    so the same expression runs as a batch or a streaming aggregation."""
+    return deductions.groupBy("fiscal_quarter").agg(
         F.count(F.lit(1)).alias("total_deductions"),
         count_if(invalid()).alias("invalid_count"),
         money_sum("deduction_amount").alias("gross"),
@@ -50,10 +57,18 @@ def executive_kpis(deductions: DataFrame, shipments: DataFrame) -> DataFrame:
         money_sum("net_loss").alias("loss"),
         F.avg(F.when(F.col("is_disputed"), F.col("resolution_days"))).alias("avg_res"),
     )
-    qr = shipments.groupBy("fiscal_quarter").agg(
+
+
+def quarter_revenue(shipments: DataFrame) -> DataFrame:
+    """Per fiscal quarter: shipment count and exact invoiced money."""
+    return shipments.groupBy("fiscal_quarter").agg(
         F.count(F.lit(1)).alias("total_shipments"),
         money_sum("invoice_amount").alias("invoiced"),
     )
+
+
+def kpis_from_totals(qd: DataFrame, qr: DataFrame) -> DataFrame:
+    """The KPI mart from per-quarter claim totals and revenue (one row each per quarter)."""
     j = qd.join(qr, "fiscal_quarter", "left").select(
         "fiscal_quarter", "total_shipments", "total_deductions", "invalid_count",
         r("invoiced", 0).alias("total_invoiced"),

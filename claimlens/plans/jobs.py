@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators import analytics, claims, current_state, enrichment, marts, quality, reports, staging
+from claimlens.operators import analytics, claims, current_state, enrichment, marts, models, quality, reports, staging
+from claimlens.plans import build
 from claimlens.plans.inputs import Inputs
+from claimlens.sources.tables import table_path
+from claimlens.streaming import alerts, claim_state, kpis
 
 
 def stage_deductions(spark: SparkSession, base: str) -> DataFrame:
@@ -269,3 +272,53 @@ def unmatched_promo_claims(spark: SparkSession, base: str) -> DataFrame:
 
 def double_dip_claims(spark: SparkSession, base: str) -> DataFrame:
     return quality.double_dip_claims(current_claims_upsert(spark, base))
+
+
+# --- stored marts ------------------------------------------------------------
+
+def build_marts(spark: SparkSession, base: str, out: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Build the five marts from the tables below ``base`` into ``out`` (a new
+    folder below the shared checkpoint folder when not given)."""
+    return build.build_marts(spark, base, out or build.fresh_output(spark, "marts"), fmt)
+
+
+# --- streams -------------------------------------------------------------------
+
+def claim_stream_current_state(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Consume the claim feed below ``base`` as a stream into the current claim state."""
+    state = state_dir or build.fresh_output(spark, "claim-state")
+    return claim_state.run_claim_state(spark, table_path(base, "deductions"), state)
+
+
+def streaming_executive_kpis(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Consume shipment and claim feeds below ``base`` as streams into the KPI mart."""
+    state = state_dir or build.fresh_output(spark, "kpi-streams")
+    return kpis.run_kpi_streams(spark, table_path(base, "shipments"), table_path(base, "deductions"), state)
+
+
+def anomaly_alert_stream(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Consume the claim feed below ``base`` as a stream and raise trailing-history alerts."""
+    state = state_dir or build.fresh_output(spark, "alerts")
+    return alerts.run_alert_stream(spark, table_path(base, "deductions"), Inputs(spark, base).retailers, state)
+
+
+# --- learned jobs --------------------------------------------------------------
+
+def claim_validity_model(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return models.claim_validity_model(current_state.latest_versions(i.deductions), i.shipments, i.retailers)
+
+
+def dispute_recovery_model(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return models.dispute_recovery_model(current_state.latest_versions(i.deductions), i.shipments, i.retailers)
+
+
+def gross_deduction_forecast(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return models.gross_deduction_forecast(i.deductions, i.retailers)
+
+
+def retailer_claim_clusters(spark: SparkSession, base: str) -> DataFrame:
+    i = Inputs(spark, base)
+    return models.retailer_claim_clusters(i.deductions, i.retailers)

@@ -7,6 +7,7 @@ only fills settings that are still unset, so cluster-wide choices win.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,7 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
@@ -48,9 +50,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder; in local mode one is made if none is set.
+
+    On a cluster a machine-local folder would not survive a lost executor, so
+    an unset ``spark.checkpoint.dir`` is an error there.
+    """
     d = checkpoint_dir(spark)
-    if not d:
+    if d:
+        return d
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    d = tempfile.mkdtemp(prefix="claimlens-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", d)
+    spark.sparkContext.setCheckpointDir(d)
     return d
 
 

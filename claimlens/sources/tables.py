@@ -68,6 +68,23 @@ def read_tables(spark: SparkSession, base: str, names: list[str] | tuple[str, ..
     return {n: read_table(spark, table_path(base, n, fmt), n, fmt) for n in names}
 
 
+def stream_table(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None,
+                 schema: StructType | None = None) -> DataFrame:
+    """Read a raw table as a stream of the files that land at ``path``.
+
+    ``path`` may be a folder that new files arrive in, or a single file; the
+    last path element is turned into a one-name glob so both work. Every
+    micro-batch takes at most ``max_files_per_trigger`` new files.
+    """
+    sep = path.rstrip("/").rfind("/")
+    head, tail = path.rstrip("/")[:sep + 1], path.rstrip("/")[sep + 1:]
+    glob = path if any(ch in tail for ch in "*?[{") else f"{head}{{{tail}}}"
+    r = spark.readStream.schema(schema or RAW_TABLES[table])
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(glob)
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 partition_by: list[str] | None = None) -> None:
     """Write a result table, replacing earlier output at ``path``.
