@@ -24,7 +24,28 @@ def _split(v: float) -> tuple[float, float]:
     return hi, v - hi
 
 
-def round_half_away(c: Column | str, digits: int = 0) -> Column:
+def _exact_round_sql(x: str, p: str) -> str:
+    """Spark SQL text of the exact rounding of ``x`` at scale ``p`` = 10**digits.
+
+    ``p`` has at most 26 significant bits (digits <= 7), so in Dekker's
+    two-product only the operand needs splitting: ``err`` is the exact
+    residual ``|x| * p - y``, and its sign settles the scaled value landing
+    exactly on a half.
+    """
+    a = f"abs({x})"
+    y = f"({a} * {p})"
+    t = f"({a} * {_SPLIT!r}D)"
+    ah = f"({t} - ({t} - {a}))"
+    al = f"({a} - {ah})"
+    err = f"(({ah} * {p} - {y}) + {al} * {p})"
+    fl = f"CAST(floor({y}) AS DOUBLE)"
+    frac = f"({y} - {fl})"
+    up = f"(CASE WHEN {frac} > 0.5D OR ({frac} = 0.5D AND {err} >= 0.0D) THEN 1.0D ELSE 0.0D END)"
+    k = f"(CASE WHEN {y} >= 4503599627370496.0D THEN {y} ELSE {fl} + {up} END)"
+    return f"(signum({x}) * {k} / {p} + 0.0D)"
+
+
+def round_half_away(c: Column | str, digits: int = 0, inline: bool | None = None) -> Column:
     """Round to ``digits`` places, half away from zero, on the double's exact value.
 
     ``F.round`` rounds the shortest decimal text of a double, so 0.015 becomes
@@ -33,16 +54,36 @@ def round_half_away(c: Column | str, digits: int = 0) -> Column:
     the exact error of that product with Dekker's two-product, and only
     consults the error when the scaled double lands exactly on a half.
     Negative zero is normalised to 0.0.
+
+    A column name (or ``inline=True``) gets the arithmetic written out over
+    that column, which whole-stage code generation compiles; a compound
+    expression is bound once through a lambda instead of being repeated
+    inside the arithmetic, which keeps plans small.
     """
-    x = _col(c)
+    if isinstance(c, str):
+        return round_sql(f"`{c}`", digits)
+    if not 0 <= digits <= 7:
+        raise ValueError("digits must be between 0 and 7")
+    if inline:
+        return _round_column(c.cast("double"), digits)
+    return F.transform(F.array(c.cast("double")), lambda v: _round_column(v, digits))[0]
+
+
+def round_sql(expr: str, digits: int = 0) -> Column:
+    """``round_half_away`` of a Spark SQL expression given as text (parsed once in the JVM)."""
+    if not 0 <= digits <= 7:
+        raise ValueError("digits must be between 0 and 7")
+    return F.expr(_exact_round_sql(f"CAST(({expr}) AS DOUBLE)", f"{float(10**digits)!r}D"))
+
+
+def _round_column(x: Column, digits: int) -> Column:
     p = float(10**digits)
-    ph, pl = _split(p)
     a = F.abs(x)
     y = a * F.lit(p)
     t = a * F.lit(_SPLIT)
     ah = t - (t - a)
     al = a - ah
-    err = ((ah * F.lit(ph) - y) + ah * F.lit(pl) + al * F.lit(ph)) + al * F.lit(pl)
+    err = (ah * F.lit(p) - y) + al * F.lit(p)
     fl = F.floor(y).cast("double")
     frac = y - fl
     up = (frac > 0.5) | ((frac == 0.5) & (err >= 0))
@@ -50,6 +91,46 @@ def round_half_away(c: Column | str, digits: int = 0) -> Column:
     return F.signum(x) * k / F.lit(p) + F.lit(0.0)
 
 
+class Rounded:
+    """An output column of ``select_rounded``: ``expr`` rounded to ``digits`` places as ``name``."""
+
+    def __init__(self, expr: Column | str, digits: int, name: str) -> None:
+        if not 0 <= digits <= 7:
+            raise ValueError("digits must be between 0 and 7")
+        self.expr, self.digits, self.name = _col(expr), digits, name
+
+
+_PACKED = "_rounding_inputs"
+
+
+def select_rounded(df, *items):
+    """``df.select(*items)`` where ``Rounded`` items are rounded half away from
+    zero on the exact value, all through one shared lambda.
+
+    The values to round are packed with their scales into one array column,
+    and a single higher-order expression rounds every element, so the plan
+    carries one copy of the exact-rounding arithmetic instead of one per
+    column. Meant for aggregated rows; per-row staging rounds named columns
+    with ``round_half_away``.
+    """
+    rs = [it for it in items if isinstance(it, Rounded)]
+    if not rs:
+        return df.select(*items)
+    arr = F.array(*[F.struct(it.expr.cast("double").alias("v"), F.lit(float(10**it.digits)).alias("p"))
+                    for it in rs])
+    packed = df.select("*", arr.alias(_PACKED))
+    rounded = F.expr(f"transform({_PACKED}, s -> {_exact_round_sql('s.v', 's.p')})")
+    staged = packed.select("*", rounded.alias("_rounded_values"))
+    out, k = [], 0
+    for it in items:
+        if isinstance(it, Rounded):
+            out.append(F.col("_rounded_values")[k].alias(it.name))
+            k += 1
+        else:
+            out.append(it)
+    return staged.select(*out)
+
+
 def safe_div(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double; NULL when the divisor is 0 or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
@@ -96,9 +177,17 @@ def count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+# The Unicode space separators (category Zs): U+0020, U+00A0, U+1680,
+# U+2000-U+200A, U+202F, U+205F and U+3000. Tabs and line breaks are not among them.
+SPACE_SEPARATORS = "".join(map(chr, [0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000]))
+
+
 def trim_spaces(c: Column | str) -> Column:
-    """Strip outer Unicode space separators (U+0020, U+00A0, ...); tabs stay."""
-    return F.regexp_replace(_col(c), r"^\p{Zs}+|\p{Zs}+$", "")
+    """Strip outer Unicode space separators (U+0020, U+00A0, ...); tabs stay.
+
+    A character-set trim, which avoids running a regular expression per row.
+    """
+    return F.btrim(_col(c), F.lit(SPACE_SEPARATORS))
 
 
 _EPOCH_NTZ = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"

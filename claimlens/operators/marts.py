@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import sqltext as q
 from claimlens.functions.numeric import (
+    Rounded as R,
     count_if,
     fixed_avg,
     money_avg,
     money_sum,
     money_sum_if,
     pct,
-    round_half_away as r,
     safe_div,
+    select_rounded,
 )
 from claimlens.operators.staging import STAGED_CTES_SQL
 
+
 def invalid():
     """Claims the supplier does not owe (``is_valid`` false; NULL stays unknown)."""
     return ~F.col("is_valid")
@@ -69,32 +71,32 @@ def quarter_revenue(shipments: DataFrame) -> DataFrame:
 
 def kpis_from_totals(qd: DataFrame, qr: DataFrame) -> DataFrame:
     """The KPI mart from per-quarter claim totals and revenue (one row each per quarter)."""
-    j = qd.join(qr, "fiscal_quarter", "left").select(
+    j = select_rounded(
+        qd.join(qr, "fiscal_quarter", "left"),
         "fiscal_quarter", "total_shipments", "total_deductions", "invalid_count",
-        r("invoiced", 0).alias("total_invoiced"),
-        r("gross", 0).alias("gross_deductions"),
-        r("invalid", 0).alias("invalid_deductions"),
-        r("recov", 0).alias("recovered"),
-        r("loss", 0).alias("net_loss"),
-        r(F.col("invalid") - F.col("recov"), 0).alias("unrecovered_opportunity"),
-        r(pct("invalid_count", "total_deductions"), 1).alias("invalid_rate_pct"),
-        r(pct("gross", "invoiced"), 2).alias("deduction_rate_pct"),
-        r(pct("recov", "invalid"), 1).alias("recovery_rate_pct"),
-        r("avg_res", 0).alias("avg_resolution_days"),
+        R("invoiced", 0, "total_invoiced"),
+        R("gross", 0, "gross_deductions"),
+        R("invalid", 0, "invalid_deductions"),
+        R("recov", 0, "recovered"),
+        R("loss", 0, "net_loss"),
+        R(F.col("invalid") - F.col("recov"), 0, "unrecovered_opportunity"),
+        R(pct("invalid_count", "total_deductions"), 1, "invalid_rate_pct"),
+        R(pct("gross", "invoiced"), 2, "deduction_rate_pct"),
+        R(pct("recov", "invalid"), 1, "recovery_rate_pct"),
+        R("avg_res", 0, "avg_resolution_days"),
     )
     # One row per quarter: the unpartitioned window sees a handful of rows.
     w = Window.orderBy(F.col("fiscal_quarter").asc_nulls_last())
 
-    def delta(c: str, digits: int):
-        prev = F.lag(c, 1).over(w)
-        return r(F.col(c) - F.coalesce(prev, F.col(c)), digits)
+    def delta(c: str) -> F.Column:
+        return F.col(c) - F.coalesce(F.lag(c, 1).over(w), F.col(c))
 
     prev_gross = F.coalesce(F.lag("gross_deductions", 1).over(w), F.col("gross_deductions"))
-    return j.select(
-        *j.columns,
-        delta("gross_deductions", 0).alias("deduction_qoq_change"),
-        delta("invalid_rate_pct", 1).alias("invalid_rate_qoq_pts"),
-        delta("deduction_rate_pct", 2).alias("deduction_rate_qoq_pts"),
+    return select_rounded(
+        j, *j.columns,
+        R(delta("gross_deductions"), 0, "deduction_qoq_change"),
+        R(delta("invalid_rate_pct"), 1, "invalid_rate_qoq_pts"),
+        R(delta("deduction_rate_pct"), 2, "deduction_rate_qoq_pts"),
         F.when(F.col("gross_deductions") > prev_gross, "worse").otherwise("better").alias("trend_direction"),
     ).orderBy(F.col("fiscal_quarter").asc_nulls_last())
 
@@ -113,7 +115,7 @@ def retailer_performance(deductions: DataFrame, retailers: DataFrame,
     dims = retailers.select("retailer_id", "retailer_name", F.col("channel").alias("retailer_channel"),
                             "deduction_aggressiveness")
     keys = ["retailer_name", "retailer_channel", "deduction_aggressiveness", "fiscal_quarter"]
-    g = deductions.join(dims, "retailer_id", "left").groupBy(*keys).agg(
+    agg = deductions.join(dims, "retailer_id", "left").groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_deductions"),
         count_if(invalid()).alias("invalid_deductions"),
         count_if(F.col("is_disputed")).alias("disputed_deductions"),
@@ -123,16 +125,17 @@ def retailer_performance(deductions: DataFrame, retailers: DataFrame,
         money_sum(F.coalesce(F.col("net_loss"), F.lit(0.0))).alias("loss"),
         money_sum("invoice_amount").alias("invoiced"),
         F.avg(F.when(F.col("is_disputed"), F.col("resolution_days"))).alias("avg_res"),
-    ).select(
-        *keys, "total_deductions", "invalid_deductions", "disputed_deductions", "gross",
-        r("gross", 0).alias("gross_deduction_amt"),
-        r("invalid", 0).alias("invalid_deduction_amt"),
-        r("recov", 0).alias("recovered_amt"),
-        r("loss", 0).alias("net_loss_amt"),
-        r(pct("invalid_deductions", "total_deductions"), 1).alias("invalid_rate_pct"),
-        r(pct("gross", "invoiced"), 2).alias("deduction_rate_pct"),
-        r(pct("recov", "invalid"), 1).alias("recovery_rate_pct"),
-        r("avg_res", 0).alias("avg_resolution_days"),
+    )
+    g = select_rounded(
+        agg, *keys, "total_deductions", "invalid_deductions", "disputed_deductions", "gross",
+        R("gross", 0, "gross_deduction_amt"),
+        R("invalid", 0, "invalid_deduction_amt"),
+        R("recov", 0, "recovered_amt"),
+        R("loss", 0, "net_loss_amt"),
+        R(pct("invalid_deductions", "total_deductions"), 1, "invalid_rate_pct"),
+        R(pct("gross", "invoiced"), 2, "deduction_rate_pct"),
+        R(pct("recov", "invalid"), 1, "recovery_rate_pct"),
+        R("avg_res", 0, "avg_resolution_days"),
     )
     w = Window.partitionBy("retailer_name").orderBy(
         F.col("fiscal_quarter").asc_nulls_last(), F.col("retailer_channel").asc_nulls_last(),
@@ -140,13 +143,13 @@ def retailer_performance(deductions: DataFrame, retailers: DataFrame,
     score = (F.coalesce(F.col("deduction_rate_pct"), F.lit(0.0)) * F.lit(wd)
              + (F.lit(100.0) - F.coalesce(F.col("recovery_rate_pct"), F.lit(0.0))) * F.lit(wr)
              + F.coalesce(F.col("invalid_rate_pct"), F.lit(0.0)) * F.lit(wi))
-    return g.select(
-        *keys, "total_deductions", "invalid_deductions", "disputed_deductions",
+    return select_rounded(
+        g, *keys, "total_deductions", "invalid_deductions", "disputed_deductions",
         "gross_deduction_amt", "invalid_deduction_amt", "recovered_amt", "net_loss_amt",
         "invalid_rate_pct", "deduction_rate_pct", "recovery_rate_pct", "avg_resolution_days",
-        r(F.col("invalid_rate_pct") - F.lag("invalid_rate_pct", 1).over(w), 1).alias("invalid_rate_qoq_pts"),
-        r(F.col("gross") - F.lag("gross", 1).over(w), 0).alias("deduction_amt_qoq_change"),
-        r(score, 1).alias("leakage_score"),
+        R(F.col("invalid_rate_pct") - F.lag("invalid_rate_pct", 1).over(w), 1, "invalid_rate_qoq_pts"),
+        R(F.col("gross") - F.lag("gross", 1).over(w), 0, "deduction_amt_qoq_change"),
+        R(score, 1, "leakage_score"),
     ).orderBy(F.col("fiscal_quarter").asc_nulls_last(), F.col("gross_deduction_amt").desc_nulls_last(),
               *[F.col(k).asc_nulls_last() for k in keys[:3]])
 
@@ -177,18 +180,18 @@ def warehouse_otif(shipments: DataFrame, deductions: DataFrame, warehouses: Data
     wh = warehouses.select("warehouse_id", "warehouse_name", "region", "capacity_tier")
     j = sg.join(dg, k, "left").join(wh, "warehouse_id", "left")
     n_claims = F.coalesce(F.col("n_claims"), F.lit(0))
-    return j.select(
-        "warehouse_name", "region", "capacity_tier", "fiscal_quarter", "total_shipments",
-        "late_shipments", r(pct("late_shipments", "total_shipments"), 1).alias("late_pct"),
-        "short_shipments", r(pct("short_shipments", "total_shipments"), 1).alias("short_pct"),
+    return select_rounded(
+        j, "warehouse_name", "region", "capacity_tier", "fiscal_quarter", "total_shipments",
+        "late_shipments", R(pct("late_shipments", "total_shipments"), 1, "late_pct"),
+        "short_shipments", R(pct("short_shipments", "total_shipments"), 1, "short_pct"),
         "missing_asn", "label_violations",
-        r(F.col("avg_fill") * F.lit(100.0), 2).alias("avg_fill_rate_pct"),
-        r("avg_dock", 2).alias("avg_dock_delay_hrs"),
+        R(F.col("avg_fill") * F.lit(100.0), 2, "avg_fill_rate_pct"),
+        R("avg_dock", 2, "avg_dock_delay_hrs"),
         n_claims.cast("long").alias("total_deductions"),
-        r(F.coalesce(F.col("amt"), F.lit(0.0)), 0).alias("total_deduction_amt"),
-        r(F.coalesce(F.col("inv_amt"), F.lit(0.0)), 0).alias("invalid_deduction_amt"),
-        r(F.coalesce(F.col("avg_amt"), F.lit(0.0)), 0).alias("avg_deduction_amt"),
-        r(safe_div(n_claims, "total_shipments"), 3).alias("deductions_per_shipment"),
+        R(F.coalesce(F.col("amt"), F.lit(0.0)), 0, "total_deduction_amt"),
+        R(F.coalesce(F.col("inv_amt"), F.lit(0.0)), 0, "invalid_deduction_amt"),
+        R(F.coalesce(F.col("avg_amt"), F.lit(0.0)), 0, "avg_deduction_amt"),
+        R(safe_div(n_claims, "total_shipments"), 3, "deductions_per_shipment"),
         "warehouse_id",
     ).orderBy(F.col("fiscal_quarter").asc_nulls_last(), F.col("total_deduction_amt").desc_nulls_last(),
               F.col("warehouse_id").asc_nulls_last()).drop("warehouse_id")
@@ -212,10 +215,10 @@ def reason_code_trends(deductions: DataFrame) -> DataFrame:
     w = Window.partitionBy("reason_code").orderBy(
         F.col("fiscal_quarter").asc_nulls_last(), F.col("reason_description").asc_nulls_last())
     prior = F.lag("total", 1).over(w)
-    return g.select(
-        *keys, "total", "invalid_count", "total_amount", "invalid_amount",
-        r(pct("invalid_count", "total"), 1).alias("invalid_rate_pct"),
-        r("avg_amt", 0).alias("avg_deduction"),
+    return select_rounded(
+        g, *keys, "total", "invalid_count", "total_amount", "invalid_amount",
+        R(pct("invalid_count", "total"), 1, "invalid_rate_pct"),
+        R("avg_amt", 0, "avg_deduction"),
         prior.alias("prior_qtr_count"),
         (F.col("total") - prior).alias("count_qoq_change"),
     ).orderBy(F.col("fiscal_quarter").asc_nulls_last(), F.col("total_amount").desc_nulls_last(),
@@ -248,28 +251,28 @@ def deduction_anomalies(deductions: DataFrame, retailers: DataFrame, threshold:
         F.avg("amt").over(w).alias("ma"),
         F.stddev_samp("amt").over(w).alias("sa"),
     )
-    cz = F.coalesce(r(safe_div(F.col("deduction_count") - F.col("mc"), "sc"), 2), F.lit(0.0))
-    az = F.coalesce(r(safe_div(F.col("amt") - F.col("ma"), "sa"), 2), F.lit(0.0))
-    scored = stats.select(
-        *keys, "deduction_count",
-        r("amt", 0).alias("total_deduction_amount"),
+    scored = select_rounded(
+        stats, *keys, "deduction_count",
+        R("amt", 0, "total_deduction_amount"),
         "invalid_count",
-        r("inv_amt", 0).alias("invalid_amount"),
-        r(pct("invalid_count", "deduction_count"), 1).alias("invalid_rate_pct"),
-        r("mc", 2).alias("avg_count_hist"),
-        r("ma", 0).alias("avg_amount_hist"),
-        cz.alias("count_zscore"),
-        az.alias("amount_zscore"),
+        R("inv_amt", 0, "invalid_amount"),
+        R(pct("invalid_count", "deduction_count"), 1, "invalid_rate_pct"),
+        R("mc", 2, "avg_count_hist"),
+        R("ma", 0, "avg_amount_hist"),
+        R(safe_div(F.col("deduction_count") - F.col("mc"), "sc"), 2, "count_zscore"),
+        R(safe_div(F.col("amt") - F.col("ma"), "sa"), 2, "amount_zscore"),
     )
     t = F.lit(float(threshold))
-    c, a = F.col("count_zscore"), F.col("amount_zscore")
+    c = F.coalesce(F.col("count_zscore"), F.lit(0.0))
+    a = F.coalesce(F.col("amount_zscore"), F.lit(0.0))
+    cols = [x for x in scored.columns if x not in ("count_zscore", "amount_zscore")]
     return scored.select(
-        "*",
+        *cols, c.alias("count_zscore"), a.alias("amount_zscore"),
         ((F.abs(c) >= t) | (F.abs(a) >= t)).alias("is_anomaly"),
         F.when((c >= t) | (a >= t), "spike").when((c <= -t) | (a <= -t), "drop")
         .otherwise("normal").alias("anomaly_direction"),
-    ).orderBy(F.col("is_anomaly").desc(), F.abs(a).desc(), F.abs(c).desc(),
-              *[F.col(k).asc_nulls_last() for k in keys])
+    ).orderBy(F.col("is_anomaly").desc(), F.abs(F.col("amount_zscore")).desc(),
+              F.abs(F.col("count_zscore")).desc(), *[F.col(k).asc_nulls_last() for k in keys])
 
 
 def anomaly_cells(deductions: DataFrame, retailers: DataFrame) -> DataFrame:
@@ -297,21 +300,24 @@ def score_trailing(cells: DataFrame, threshold: float = 2.0, min_history: int =
         F.avg("amount").over(w).alias("ma"),
         F.stddev_samp("amount").over(w).alias("sa"),
     )
+    z = select_rounded(
+        h, "retailer_name", "reason_code", "fiscal_quarter", "deduction_count", "history_quarters", "sc", "sa",
+        R(safe_div(F.col("deduction_count") - F.col("mc"), "sc"), 2, "cz"),
+        R(safe_div(F.col("amount") - F.col("ma"), "sa"), 2, "az"),
+    )
     scored = F.col("history_quarters") >= F.lit(min_history)
 
-    def z(v: str, m: str, s: str):
-        return F.when(scored, F.when(F.col(s) == 0, F.lit(0.0))
-                      .otherwise(r((F.col(v) - F.col(m)) / F.col(s), 2)))
+    def score(raw: str, sd: str) -> F.Column:
+        return F.when(scored, F.when(F.col(sd) == 0, F.lit(0.0)).otherwise(F.col(raw)))
 
-    t = F.lit(float(threshold))
-    out = h.select("retailer_name", "reason_code", "fiscal_quarter", "deduction_count",
+    out = z.select("retailer_name", "reason_code", "fiscal_quarter", "deduction_count",
                    F.col("history_quarters").cast("long").alias("history_quarters"),
-                   z("deduction_count", "mc", "sc").alias("count_zscore"),
-                   z("amount", "ma", "sa").alias("amount_zscore"))
+                   score("cz", "sc").alias("count_zscore"), score("az", "sa").alias("amount_zscore"))
+    t = F.lit(float(threshold))
     c, a = F.col("count_zscore"), F.col("amount_zscore")
     return out.select(
         "*",
-        F.when(~scored, F.lit(None).cast("string"))
+        F.when(F.col("history_quarters") < F.lit(min_history), F.lit(None).cast("string"))
         .when((c >= t) | (a >= t), "spike").when((c <= -t) | (a <= -t), "drop")
         .otherwise("normal").alias("direction"),
     )

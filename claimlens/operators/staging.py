@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import sqltext as q
-from claimlens.functions.numeric import minutes_crossed, round_half_away, trim_spaces
+from claimlens.functions.numeric import minutes_crossed, round_half_away, round_sql, trim_spaces
 
 STAGED_DEDUCTION_COLUMNS = [
     "deduction_id", "shipment_id", "retailer_id", "warehouse_id", "sku_id", "carrier_id",
@@ -47,8 +47,8 @@ def stage_deductions(raw: DataFrame, with_load_time: bool = True) -> DataFrame:
         round_half_away("deduction_amount", 2).alias("deduction_amount"),
         round_half_away("invoice_amount", 2).alias("invoice_amount"),
         round_half_away("deduction_pct", 4).alias("deduction_pct"),
-        round_half_away(F.coalesce(F.col("recovered_amount"), F.lit(0.0)), 2).alias("recovered_amount"),
-        round_half_away(F.coalesce(F.col("net_loss"), F.lit(0.0)), 2).alias("net_loss"),
+        round_sql("coalesce(recovered_amount, 0.0D)", 2).alias("recovered_amount"),
+        round_sql("coalesce(net_loss, 0.0D)", 2).alias("net_loss"),
         "is_valid",
         (~F.col("is_valid")).alias("is_invalid"),
         "is_disputed",
@@ -81,7 +81,7 @@ def stage_shipments(raw: DataFrame, with_load_time: bool = True) -> DataFrame:
         (F.col("cases_ordered") - F.col("cases_received")).alias("shortage_cases"),
         round_half_away("invoice_amount", 2).alias("invoice_amount"),
         round_half_away("fill_rate", 4).alias("fill_rate"),
-        round_half_away(F.col("fill_rate") * F.lit(100.0), 2).alias("fill_rate_pct"),
+        round_sql("fill_rate * 100.0D", 2).alias("fill_rate_pct"),
         "delivered_in_full", "asn_submitted", "label_compliant", "asn_hours_before_arrival",
         round_half_away("dock_delay_hours", 2).alias("dock_delay_hours"),
         "fiscal_quarter", "fiscal_month",

@@ -52,7 +52,7 @@ def _check_inputs(spark: SparkSession, base: str, fmt: str) -> Inputs:
     the first line, so a renamed or reordered column fails before anything is
     written.
     """
-    inputs = Inputs(spark, base, fmt)
+    inputs = Inputs(spark, base, fmt, check=True)
     for t in BUILD_TABLES:
         inputs.raw(t)
         if fmt == "csv":

@@ -22,6 +22,12 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Wide staging projections generate methods above the JVM's 8000-byte JIT
+    # limit; at this limit Spark splits them into compilable pieces instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state (one entry per claim id) kept in RocksDB, off the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

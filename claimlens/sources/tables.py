@@ -39,17 +39,21 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
-               schema: StructType | None = None) -> DataFrame:
+               schema: StructType | None = None, check: bool = True) -> DataFrame:
     """Read one raw table at ``path`` with its declared schema.
 
-    Parquet: the footer schema is compared with the declared one (names,
-    order and types) and a mismatch raises ``SchemaMismatch`` before any job
-    runs. CSV: the header must name the declared columns in order and every
-    value must parse (FAILFAST), so a malformed file fails instead of turning
-    into NULLs.
+    Parquet with ``check``: the footer schema is compared with the declared
+    one (names, order and types) and a mismatch raises ``SchemaMismatch``
+    before any job runs. Without ``check`` the declared schema is applied
+    directly, which skips reading footers while planning (a retyped column
+    still fails when read). CSV: the header must name the declared columns
+    in order and every value must parse (FAILFAST), so a malformed file
+    fails instead of turning into NULLs.
     """
     declared = schema or RAW_TABLES[table]
     if fmt == "parquet":
+        if not check:
+            return spark.read.schema(declared).parquet(path)
         df = spark.read.parquet(path)
         check_schema(df.schema, declared, f"{table} at {path}")
         return df
