@@ -101,7 +101,9 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if fmt == "parquet":
         w.parquet(path)
     elif fmt == "csv":
-        w.option("header", True).option("nullValue", "").option("emptyValue", '""').csv(path)
+        # Keep outer spaces: names that differ only by a trailing space must stay distinct.
+        (w.option("header", True).option("nullValue", "").option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     else:
         raise ValueError(f"unknown format {fmt!r}; use 'parquet' or 'csv'")
 
