@@ -165,16 +165,19 @@ def top_spikes(anomalies: DataFrame, n: int = 10) -> DataFrame:
 def dataset_summary(shipments: DataFrame, deductions: DataFrame, promotions: DataFrame) -> DataFrame:
     """Profile of the raw inputs: fact row counts, total claimed, total invalid
     (recoverable) and the invalid share by count. Every raw row counts."""
-    s = shipments.agg(F.count(F.lit(1)).alias("shipment_rows")).withColumn("_k", F.lit(1))
+    s = shipments.agg(F.count(F.lit(1)).alias("shipment_rows"))
     bad = F.col("is_valid") == F.lit(False)
     d = deductions.agg(
         F.count(F.lit(1)).alias("deduction_rows"),
         money_sum("deduction_amount").alias("total_claimed"),
         money_sum_if(bad, "deduction_amount").alias("total_recoverable"),
         count_if(bad).alias("_bad"),
-    ).withColumn("_k", F.lit(1))
-    p = promotions.agg(F.count(F.lit(1)).alias("promotion_rows")).withColumn("_k", F.lit(1))
-    return s.join(d, "_k").join(p, "_k").select(
+    )
+    p = promotions.agg(F.count(F.lit(1)).alias("promotion_rows"))
+    # Three one-row aggregates side by side: stack them and take each column's only value.
+    stacked = s.unionByName(d, allowMissingColumns=True).unionByName(p, allowMissingColumns=True)
+    one = stacked.agg(*[F.max(c).alias(c) for c in stacked.columns])
+    return one.select(
         "shipment_rows", "deduction_rows", "promotion_rows", "total_claimed", "total_recoverable",
         F.try_divide(F.col("_bad").cast("double"), F.col("deduction_rows").cast("double")).alias("invalid_share"))
 
