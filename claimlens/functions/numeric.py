@@ -18,12 +18,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _split(v: float) -> tuple[float, float]:
-    t = v * _SPLIT
-    hi = t - (t - v)
-    return hi, v - hi
-
-
 def _exact_round_sql(x: str, p: str) -> str:
     """Spark SQL text of the exact rounding of ``x`` at scale ``p`` = 10**digits.
 
@@ -131,6 +125,29 @@ def select_rounded(df, *items):
     return staged.select(*out)
 
 
+def exact_moments(v: Column, w) -> tuple[Column, Column, Column]:
+    """Count, sum and sum of squares of an integer-valued column over window ``w``.
+
+    Integer sums (the squares as ``decimal(38,0)``) are exact, so statistics
+    built from them do not depend on the order rows reach the window, which
+    a floating-point running mean does.
+    """
+    return (F.count(v).over(w), F.sum(v).over(w),
+            F.sum(v.cast("decimal(38,0)") * v.cast("decimal(38,0)")).over(w))
+
+
+def exact_zscore(v: Column, n: Column, s1: Column, s2: Column) -> Column:
+    """(v - mean) / sample standard deviation from exact integer moments.
+
+    Computed as (n v - s1) / sqrt((n s2 - s1^2) n / (n - 1)); NULL when fewer
+    than two values or no spread.
+    """
+    num = (n * v - s1).cast("double")
+    spread = (n.cast("decimal(38,0)") * s2 - s1.cast("decimal(38,0)") * s1.cast("decimal(38,0)")).cast("double")
+    sd = F.sqrt(F.try_divide(spread * n.cast("double"), (n - F.lit(1)).cast("double")))
+    return F.when((n >= 2) & (spread > 0), num / sd)
+
+
 def safe_div(num: Column | str, den: Column | str) -> Column:
     """``num / den`` as a double; NULL when the divisor is 0 or NULL."""
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))

@@ -77,3 +77,12 @@ def fixed_avg(expr: str, digits: int) -> str:
     scale = float(10**digits)
     return (f"(CAST(SUM(CAST(round(({expr}) * {scale!r}) AS BIGINT)) AS DOUBLE)"
             f" / NULLIF(COUNT({expr}), 0) / {scale!r})")
+
+
+def exact_zscore(v: str, n: str, s1: str, s2: str) -> str:
+    """SQL twin of ``numeric.exact_zscore``: integer moments, one square root."""
+    num = f"CAST(({n}) * ({v}) - ({s1}) AS DOUBLE)"
+    spread = (f"CAST(CAST({n} AS DECIMAL(38,0)) * ({s2}) - CAST({s1} AS DECIMAL(38,0)) * CAST({s1} AS DECIMAL(38,0))"
+              f" AS DOUBLE)")
+    sd = f"sqrt({spread} * CAST({n} AS DOUBLE) / CAST(({n}) - 1 AS DOUBLE))"
+    return f"(CASE WHEN ({n}) >= 2 AND {spread} > 0 THEN {num} / {sd} END)"

@@ -17,16 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.operators.staging import STAGED_CTES_SQL, STAGED_DEDUCTION_COLUMNS
+from claimlens.operators.staging import STAGED_CTES_SQL, STAGED_DEDUCTION_COLUMNS, stage_deductions
+from claimlens.schemas import DEDUCTIONS
 
 CURRENT_COLUMNS = STAGED_DEDUCTION_COLUMNS + ["versions"]
-_VALUE_COLUMNS = [c for c in STAGED_DEDUCTION_COLUMNS if c not in ("deduction_id", "extracted_at")]
+# Columns that break ties between versions extracted at the same instant, in order.
+VALUE_COLUMNS = [c for c in STAGED_DEDUCTION_COLUMNS if c not in ("deduction_id", "extracted_at")]
 
 
 def latest_versions(staged: DataFrame) -> DataFrame:
     """One row per claim id: its newest staged row and ``versions`` (distinct
     ``extracted_at`` values seen for it)."""
-    best = F.max(F.struct("extracted_at", *_VALUE_COLUMNS)).alias("_b")
+    best = F.max(F.struct("extracted_at", *VALUE_COLUMNS)).alias("_b")
     g = staged.groupBy("deduction_id").agg(best, F.count_distinct("extracted_at").alias("versions"))
     return g.select("deduction_id", *[F.col(f"_b.{c}").alias(c) for c in STAGED_DEDUCTION_COLUMNS
                                       if c != "deduction_id"], "versions").select(*CURRENT_COLUMNS)
@@ -48,7 +50,7 @@ def merge_claims(current: DataFrame, ledger: DataFrame, staged_extract: DataFram
     new_ledger = ledger.unionByName(version_ledger(staged_extract)).distinct()
     incoming = staged_extract.select(*STAGED_DEDUCTION_COLUMNS)
     stored = current.select(*STAGED_DEDUCTION_COLUMNS)
-    best = F.max(F.struct("extracted_at", *_VALUE_COLUMNS)).alias("_b")
+    best = F.max(F.struct("extracted_at", *VALUE_COLUMNS)).alias("_b")
     newest = stored.unionByName(incoming).groupBy("deduction_id").agg(best)
     counts = new_ledger.groupBy("deduction_id").agg(F.count(F.lit(1)).alias("versions"))
     merged = (newest.join(counts, "deduction_id", "left")
@@ -61,9 +63,6 @@ def merge_claims(current: DataFrame, ledger: DataFrame, staged_extract: DataFram
 
 def empty_state(spark) -> tuple[DataFrame, DataFrame]:
     """An empty current-state table and ledger with the right schemas."""
-    from claimlens.operators.staging import stage_deductions
-    from claimlens.schemas import DEDUCTIONS
-
     staged = stage_deductions(spark.createDataFrame([], DEDUCTIONS), with_load_time=False)
     return latest_versions(staged), version_ledger(staged)
 
@@ -74,7 +73,7 @@ cur AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT sd.*, CAST(COUNT(DISTINCT extracted_at) OVER (PARTITION BY deduction_id) AS BIGINT) AS versions,
            row_number() OVER (PARTITION BY deduction_id ORDER BY """ + ", ".join(
-    f"{c} DESC NULLS LAST" for c in ["extracted_at"] + _VALUE_COLUMNS) + """) AS rn
+    f"{c} DESC NULLS LAST" for c in ["extracted_at"] + VALUE_COLUMNS) + """) AS rn
     FROM sd) WHERE rn = 1)
 """
 

@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 from claimlens.functions import sqltext as q
 from claimlens.functions.numeric import (
     Rounded as R,
+    cents,
     count_if,
+    exact_moments,
+    exact_zscore,
     fixed_avg,
     money_avg,
     money_sum,
@@ -34,16 +37,23 @@ def invalid():
     return ~F.col("is_valid")
 
 
-def executive_kpis(deductions: DataFrame, shipments: DataFrame) -> DataFrame:
+def executive_kpis(deductions: DataFrame, shipments: DataFrame, detail: bool = False) -> DataFrame:
     """Per fiscal quarter with claims: revenue, claimed, invalid, recovered and
     unrecovered money, rates, quarter-over-quarter changes and a trend flag.
 
     Inputs are staged claims and staged shipments. Revenue comes from all
     shipments of the quarter; a quarter with claims but no shipments keeps
     NULL revenue. Changes compare rounded values with the previous quarter
-    present (the first quarter shows 0 and ``better``).
+    present (the first quarter shows 0 and ``better``). ``detail`` adds the
+    distinct claimed shipments and the disputed-claim count per quarter.
     """
-    return kpis_from_totals(quarter_claim_totals(deductions), quarter_revenue(shipments))
+    kpis = kpis_from_totals(quarter_claim_totals(deductions), quarter_revenue(shipments))
+    if not detail:
+        return kpis
+    extra = deductions.groupBy("fiscal_quarter").agg(
+        F.count_distinct("shipment_id").alias("shipments_with_deductions"),
+        count_if(F.col("is_disputed")).alias("disputed_count"))
+    return kpis.join(extra, "fiscal_quarter", "left").orderBy(F.col("fiscal_quarter").asc_nulls_last())
 
 
 def quarter_claim_totals(deductions: DataFrame) -> DataFrame:
@@ -239,28 +249,26 @@ def deduction_anomalies(deductions: DataFrame, retailers: DataFrame, threshold:
     keys = ["retailer_name", "reason_code", "reason_description", "fiscal_quarter"]
     base = _named_claims(deductions, retailers).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("deduction_count"),
-        money_sum("deduction_amount").alias("amt"),
+        F.sum(cents("deduction_amount")).alias("amt_c"),
         count_if(invalid()).alias("invalid_count"),
-        money_sum_if(invalid(), "deduction_amount").alias("inv_amt"),
+        F.sum(F.when(invalid(), cents("deduction_amount"))).alias("inv_c"),
     )
+    # Series statistics from exact integer moments of counts and cent amounts.
     w = Window.partitionBy("retailer_name", "reason_code")
-    stats = base.select(
-        "*",
-        F.avg("deduction_count").over(w).alias("mc"),
-        F.stddev_samp("deduction_count").over(w).alias("sc"),
-        F.avg("amt").over(w).alias("ma"),
-        F.stddev_samp("amt").over(w).alias("sa"),
-    )
+    nc, s1c, s2c = exact_moments(F.col("deduction_count"), w)
+    na, s1a, s2a = exact_moments(F.col("amt_c"), w)
+    stats = base.select("*", nc.alias("nc"), s1c.alias("s1c"), s2c.alias("s2c"),
+                        na.alias("na"), s1a.alias("s1a"), s2a.alias("s2a"))
     scored = select_rounded(
         stats, *keys, "deduction_count",
-        R("amt", 0, "total_deduction_amount"),
+        R(F.col("amt_c") / F.lit(100.0), 0, "total_deduction_amount"),
         "invalid_count",
-        R("inv_amt", 0, "invalid_amount"),
+        R(F.col("inv_c") / F.lit(100.0), 0, "invalid_amount"),
         R(pct("invalid_count", "deduction_count"), 1, "invalid_rate_pct"),
-        R("mc", 2, "avg_count_hist"),
-        R("ma", 0, "avg_amount_hist"),
-        R(safe_div(F.col("deduction_count") - F.col("mc"), "sc"), 2, "count_zscore"),
-        R(safe_div(F.col("amt") - F.col("ma"), "sa"), 2, "amount_zscore"),
+        R(safe_div("s1c", "nc"), 2, "avg_count_hist"),
+        R(safe_div("s1a", "na") / F.lit(100.0), 0, "avg_amount_hist"),
+        R(exact_zscore(F.col("deduction_count"), F.col("nc"), F.col("s1c"), F.col("s2c")), 2, "count_zscore"),
+        R(exact_zscore(F.col("amt_c"), F.col("na"), F.col("s1a"), F.col("s2a")), 2, "amount_zscore"),
     )
     t = F.lit(float(threshold))
     c = F.coalesce(F.col("count_zscore"), F.lit(0.0))
@@ -276,48 +284,46 @@ def deduction_anomalies(deductions: DataFrame, retailers: DataFrame, threshold:
 
 
 def anomaly_cells(deductions: DataFrame, retailers: DataFrame) -> DataFrame:
-    """Claim count and exact amount per (retailer name, reason code, quarter), wordings merged."""
+    """Claim count and exact cent amount per (retailer name, reason code, quarter), wordings merged."""
     return _named_claims(deductions, retailers).groupBy("retailer_name", "reason_code", "fiscal_quarter").agg(
         F.count(F.lit(1)).alias("deduction_count"),
-        money_sum("deduction_amount").alias("amount"),
+        F.sum(cents("deduction_amount")).alias("amount_cents"),
     )
 
 
 def score_trailing(cells: DataFrame, threshold: float = 2.0, min_history: int = 4) -> DataFrame:
     """Score each cell against the earlier quarters of its own series only.
 
-    With fewer than ``min_history`` earlier quarters a cell is left unscored
-    (NULL scores and direction).
+    ``cells`` holds ``deduction_count`` and ``amount_cents`` per (retailer
+    name, reason code, quarter). With fewer than ``min_history`` earlier
+    quarters a cell is left unscored (NULL scores and direction); a history
+    without spread scores 0.
     """
     w = (Window.partitionBy("retailer_name", "reason_code")
          .orderBy(F.col("fiscal_quarter").asc_nulls_last())
          .rowsBetween(Window.unboundedPreceding, -1))
-    h = cells.select(
-        "*",
-        F.count(F.lit(1)).over(w).alias("history_quarters"),
-        F.avg("deduction_count").over(w).alias("mc"),
-        F.stddev_samp("deduction_count").over(w).alias("sc"),
-        F.avg("amount").over(w).alias("ma"),
-        F.stddev_samp("amount").over(w).alias("sa"),
-    )
+    nc, s1c, s2c = exact_moments(F.col("deduction_count"), w)
+    na, s1a, s2a = exact_moments(F.col("amount_cents"), w)
+    h = cells.select("*", nc.alias("history_quarters"), s1c.alias("s1c"), s2c.alias("s2c"),
+                     na.alias("na"), s1a.alias("s1a"), s2a.alias("s2a"))
     z = select_rounded(
-        h, "retailer_name", "reason_code", "fiscal_quarter", "deduction_count", "history_quarters", "sc", "sa",
-        R(safe_div(F.col("deduction_count") - F.col("mc"), "sc"), 2, "cz"),
-        R(safe_div(F.col("amount") - F.col("ma"), "sa"), 2, "az"),
+        h, "retailer_name", "reason_code", "fiscal_quarter", "deduction_count", "history_quarters",
+        R(exact_zscore(F.col("deduction_count"), F.col("history_quarters"), F.col("s1c"), F.col("s2c")), 2, "cz"),
+        R(exact_zscore(F.col("amount_cents"), F.col("na"), F.col("s1a"), F.col("s2a")), 2, "az"),
     )
     scored = F.col("history_quarters") >= F.lit(min_history)
 
-    def score(raw: str, sd: str) -> F.Column:
-        return F.when(scored, F.when(F.col(sd) == 0, F.lit(0.0)).otherwise(F.col(raw)))
+    def score(raw: str) -> F.Column:
+        return F.when(scored, F.coalesce(F.col(raw), F.lit(0.0)))
 
     out = z.select("retailer_name", "reason_code", "fiscal_quarter", "deduction_count",
                    F.col("history_quarters").cast("long").alias("history_quarters"),
-                   score("cz", "sc").alias("count_zscore"), score("az", "sa").alias("amount_zscore"))
+                   score("cz").alias("count_zscore"), score("az").alias("amount_zscore"))
     t = F.lit(float(threshold))
     c, a = F.col("count_zscore"), F.col("amount_zscore")
     return out.select(
         "*",
-        F.when(F.col("history_quarters") < F.lit(min_history), F.lit(None).cast("string"))
+        F.when(~scored, F.lit(None).cast("string"))
         .when((c >= t) | (a >= t), "spike").when((c <= -t) | (a <= -t), "drop")
         .otherwise("normal").alias("direction"),
     )
@@ -467,22 +473,25 @@ DEDUCTION_ANOMALIES_SQL = STAGED_CTES_SQL + f""",
 b AS (
   SELECT r.retailer_name, d.reason_code, d.reason_description, d.fiscal_quarter,
          CAST(COUNT(*) AS BIGINT) AS deduction_count,
-         {q.money_sum('d.deduction_amount')} AS amt,
+         CAST(SUM({q.cents('d.deduction_amount')}) AS BIGINT) AS amt_c,
          {q.count_if('NOT d.is_valid')} AS invalid_count,
-         {q.money_sum_if('NOT d.is_valid', 'd.deduction_amount')} AS inv_amt
+         CAST(SUM({q.cents('d.deduction_amount')}) FILTER (WHERE NOT d.is_valid) AS BIGINT) AS inv_c
   FROM sd d LEFT JOIN retailers r USING (retailer_id) GROUP BY 1, 2, 3, 4),
 s AS (
-  SELECT *, AVG(deduction_count) OVER w AS mc, STDDEV_SAMP(deduction_count) OVER w AS sc,
-            AVG(amt) OVER w AS ma, STDDEV_SAMP(amt) OVER w AS sa
+  SELECT *, COUNT(deduction_count) OVER w AS nc, SUM(deduction_count) OVER w AS s1c,
+            SUM(CAST(deduction_count AS DECIMAL(38,0)) * CAST(deduction_count AS DECIMAL(38,0))) OVER w AS s2c,
+            COUNT(amt_c) OVER w AS na, SUM(amt_c) OVER w AS s1a,
+            SUM(CAST(amt_c AS DECIMAL(38,0)) * CAST(amt_c AS DECIMAL(38,0))) OVER w AS s2a
   FROM b WINDOW w AS (PARTITION BY retailer_name, reason_code)),
 z AS (
   SELECT retailer_name, reason_code, reason_description, fiscal_quarter, deduction_count,
-         {q.rnd('amt', 0)} AS total_deduction_amount, invalid_count,
-         {q.rnd('inv_amt', 0)} AS invalid_amount,
+         {q.rnd('CAST(amt_c AS DOUBLE) / 100.0', 0)} AS total_deduction_amount, invalid_count,
+         {q.rnd('CAST(inv_c AS DOUBLE) / 100.0', 0)} AS invalid_amount,
          {q.rnd(q.pct('invalid_count', 'deduction_count'), 1)} AS invalid_rate_pct,
-         {q.rnd('mc', 2)} AS avg_count_hist, {q.rnd('ma', 0)} AS avg_amount_hist,
-         COALESCE({q.rnd('(deduction_count - mc) / NULLIF(sc, 0)', 2)}, 0.0) AS count_zscore,
-         COALESCE({q.rnd('(amt - ma) / NULLIF(sa, 0)', 2)}, 0.0) AS amount_zscore
+         {q.rnd(q.ratio('s1c', 'nc'), 2)} AS avg_count_hist,
+         {q.rnd(q.ratio('s1a', 'na') + ' / 100.0', 0)} AS avg_amount_hist,
+         COALESCE({q.rnd(q.exact_zscore('deduction_count', 'nc', 's1c', 's2c'), 2)}, 0.0) AS count_zscore,
+         COALESCE({q.rnd(q.exact_zscore('amt_c', 'na', 's1a', 's2a'), 2)}, 0.0) AS amount_zscore
   FROM s)
 SELECT *, (abs(count_zscore) >= 2 OR abs(amount_zscore) >= 2) AS is_anomaly,
        CASE WHEN count_zscore >= 2 OR amount_zscore >= 2 THEN 'spike'
@@ -494,24 +503,26 @@ FROM z
 TRAILING_ANOMALY_SCORES_SQL = STAGED_CTES_SQL + f""",
 c AS (
   SELECT r.retailer_name, d.reason_code, d.fiscal_quarter, CAST(COUNT(*) AS BIGINT) AS deduction_count,
-         {q.money_sum('d.deduction_amount')} AS amount
+         CAST(SUM({q.cents('d.deduction_amount')}) AS BIGINT) AS amount_cents
   FROM sd d LEFT JOIN retailers r USING (retailer_id) GROUP BY 1, 2, 3),
 h AS (
-  SELECT *, CAST(COUNT(*) OVER w AS BIGINT) AS history_quarters,
-         AVG(deduction_count) OVER w AS mc, STDDEV_SAMP(deduction_count) OVER w AS sc,
-         AVG(amount) OVER w AS ma, STDDEV_SAMP(amount) OVER w AS sa
+  SELECT *, CAST(COUNT(deduction_count) OVER w AS BIGINT) AS history_quarters,
+         SUM(deduction_count) OVER w AS s1c,
+         SUM(CAST(deduction_count AS DECIMAL(38,0)) * CAST(deduction_count AS DECIMAL(38,0))) OVER w AS s2c,
+         COUNT(amount_cents) OVER w AS na, SUM(amount_cents) OVER w AS s1a,
+         SUM(CAST(amount_cents AS DECIMAL(38,0)) * CAST(amount_cents AS DECIMAL(38,0))) OVER w AS s2a
   FROM c WINDOW w AS (PARTITION BY retailer_name, reason_code ORDER BY fiscal_quarter
                       ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 z AS (
   SELECT retailer_name, reason_code, fiscal_quarter, deduction_count, history_quarters,
          CASE WHEN history_quarters >= 4 THEN
-              CASE WHEN sc = 0 THEN 0.0 ELSE {q.rnd('(deduction_count - mc) / sc', 2)} END END
+              COALESCE({q.rnd(q.exact_zscore('deduction_count', 'history_quarters', 's1c', 's2c'), 2)}, 0.0) END
            AS count_zscore,
          CASE WHEN history_quarters >= 4 THEN
-              CASE WHEN sa = 0 THEN 0.0 ELSE {q.rnd('(amount - ma) / sa', 2)} END END
+              COALESCE({q.rnd(q.exact_zscore('amount_cents', 'na', 's1a', 's2a'), 2)}, 0.0) END
            AS amount_zscore
   FROM h)
-SELECT *, CASE WHEN count_zscore IS NULL AND amount_zscore IS NULL THEN NULL
+SELECT *, CASE WHEN history_quarters < 4 THEN NULL
                WHEN count_zscore >= 2 OR amount_zscore >= 2 THEN 'spike'
                WHEN count_zscore <= -2 OR amount_zscore <= -2 THEN 'drop'
                ELSE 'normal' END AS direction

@@ -92,8 +92,7 @@ def advance(spark: SparkSession, batch: DataFrame, batch_id: int, retailers: Dat
         newly = [r[0] for r in cells.select("fiscal_quarter").distinct()
                  .where(quarter_closes_at(F.col("fiscal_quarter"), close_after_days) <= F.lit(clock))
                  .collect() if r[0] not in alerted]
-    scored = score_trailing(cells.select("retailer_name", "reason_code", "fiscal_quarter", "deduction_count",
-                                         (F.col("cents") / F.lit(100.0)).alias("amount")), threshold, min_history)
+    scored = score_trailing(cells.withColumnRenamed("cents", "amount_cents"), threshold, min_history)
     alerts = scored.where(F.col("fiscal_quarter").isin(newly) & F.col("direction").isin("spike", "drop"))
     _write(alerts.select(*ALERT_COLUMNS), f"{root}/alerts", batch_id)
     _write(spark.createDataFrame([(clock, sorted(set(alerted) | set(newly)))], META), f"{root}/meta", batch_id)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimlens.operators.current_state import _VALUE_COLUMNS
+from claimlens.operators.current_state import VALUE_COLUMNS
 from claimlens.operators.staging import STAGED_DEDUCTION_COLUMNS, stage_deductions
 from claimlens.sources.tables import stream_table
 
@@ -29,7 +29,7 @@ STREAM_STATE_COLUMNS = ["deduction_id", "reason_code", "deduction_amount", "is_v
 
 def claim_state_updates(staged_stream: DataFrame) -> DataFrame:
     """Streaming aggregation: newest version and distinct extract times per claim."""
-    best = F.max(F.struct("extracted_at", *_VALUE_COLUMNS)).alias("_b")
+    best = F.max(F.struct("extracted_at", *VALUE_COLUMNS)).alias("_b")
     g = staged_stream.groupBy("deduction_id").agg(best, F.collect_set("extracted_at").alias("_seen"))
     return g.select("deduction_id", *[F.col(f"_b.{c}").alias(c) for c in STAGED_DEDUCTION_COLUMNS
                                       if c != "deduction_id"], F.size("_seen").cast("long").alias("versions"))
