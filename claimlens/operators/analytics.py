@@ -277,6 +277,61 @@ def promotion_claim_summary(claims: DataFrame, promotions: DataFrame) -> DataFra
         "claimed_amount", "mean_claim_pct")
 
 
+AGE_BUCKETS = [(0, 30, "0-30"), (31, 60, "31-60"), (61, 90, "61-90"), (91, 180, "91-180")]
+OLDEST_BUCKET = "181+"
+
+
+def age_bucket(days: F.Column) -> F.Column:
+    """Age band of an open claim in days: 0-30, 31-60, 61-90, 91-180 or 181+."""
+    out = None
+    for lo, hi, label in AGE_BUCKETS:
+        cond = days.between(lo, hi)
+        out = F.when(cond, label) if out is None else out.when(cond, label)
+    return out.when(days > AGE_BUCKETS[-1][1], OLDEST_BUCKET)
+
+
+def claim_aging(current: DataFrame, as_of) -> DataFrame:
+    """Open invalid claims not yet disputed, per retailer and age band.
+
+    Age is days from the claim date to ``as_of`` (a date). Collectors work
+    the oldest money first, because retailers stop accepting disputes after
+    their dispute window. Claims dated after ``as_of`` are not counted.
+    """
+    open_ = current.where(_invalid() & ~F.col("is_disputed"))
+    aged = open_.select("retailer_id", "deduction_amount",
+                        F.datediff(F.lit(as_of).cast("date"), F.col("deduction_date")).alias("age_days"))
+    g = aged.where(F.col("age_days") >= 0).groupBy("retailer_id", age_bucket(F.col("age_days")).alias("age_bucket")) \
+        .agg(F.count(F.lit(1)).alias("open_claims"), money_sum("deduction_amount").alias("open_amount"),
+             F.max("age_days").alias("oldest_days"))
+    return g
+
+
+def latest_extract_date(current: DataFrame):
+    """The date of the newest extract among the claims: the natural ``as_of`` of an aging run."""
+    return current.agg(F.max(F.to_date("extracted_at"))).first()[0]
+
+
+def reason_code_pareto(claims: DataFrame) -> DataFrame:
+    """Reason codes ranked by claimed money with their share and the cumulative
+    share, to show which few codes carry most of the leakage.
+
+    The window runs over one row per reason code, after aggregation.
+    """
+    g = claims.groupBy("reason_code").agg(F.count(F.lit(1)).alias("claims"),
+                                          F.sum(cents("deduction_amount")).alias("_c"),
+                                          money_sum_if(_invalid(), "deduction_amount").alias("_inv"))
+    order = [F.col("_c").desc(), F.col("reason_code").asc_nulls_last()]
+    total = F.sum("_c").over(Window.partitionBy())
+    running = F.sum("_c").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return g.select(
+        "reason_code", "claims", (F.col("_c") / F.lit(100.0)).alias("amount"),
+        F.coalesce(F.col("_inv"), F.lit(0.0)).alias("invalid_amount"),
+        F.row_number().over(Window.orderBy(*order)).alias("rank"),
+        r(pct("_c", total), 2).alias("share_pct"),
+        r(pct(running, total), 2).alias("cumulative_share_pct"),
+    ).orderBy("rank")
+
+
 # ---------------------------------------------------------------------------
 # Plain-SQL statements of the exact analyses.
 
@@ -425,3 +480,28 @@ SELECT g.promo_id, a.retailer_id, a.sku_id, a.promo_type, a.agreed_allowance_pct
        g.claimed_amount, g.mean_claim_pct
 FROM g LEFT JOIN a USING (promo_id)
 """
+
+CLAIM_AGING_SQL = CURRENT_CLAIMS_SQL + """,
+a AS (SELECT retailer_id, deduction_amount,
+             date_diff('day', deduction_date,
+                       (SELECT MAX(CAST(extracted_at AS DATE)) FROM cur)) AS age_days
+      FROM cur WHERE NOT is_valid AND NOT is_disputed)
+SELECT retailer_id,
+       CASE """ + " ".join(f"WHEN age_days BETWEEN {lo} AND {hi} THEN '{label}'" for lo, hi, label in AGE_BUCKETS) + \
+    f""" ELSE '{OLDEST_BUCKET}' END AS age_bucket,
+       CAST(COUNT(*) AS BIGINT) AS open_claims, {q.money_sum('deduction_amount')} AS open_amount,
+       MAX(age_days) AS oldest_days
+FROM a WHERE age_days >= 0 GROUP BY 1, 2
+"""
+
+REASON_CODE_PARETO_SQL = STAGED_CTES_SQL + f""",
+g AS (SELECT reason_code, CAST(COUNT(*) AS BIGINT) AS claims, SUM({q.cents('deduction_amount')}) AS c,
+             {q.money_sum_if('NOT is_valid', 'deduction_amount')} AS inv
+      FROM sd GROUP BY reason_code)
+SELECT reason_code, claims, CAST(c AS DOUBLE) / 100.0 AS amount, COALESCE(inv, 0.0) AS invalid_amount,
+       CAST(row_number() OVER (ORDER BY c DESC, reason_code ASC NULLS LAST) AS INTEGER) AS rank,
+       {q.rnd(q.pct('c', 'SUM(c) OVER ()'), 2)} AS share_pct,
+       {q.rnd(q.pct('SUM(c) OVER (ORDER BY c DESC, reason_code ASC NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)', 'SUM(c) OVER ()'), 2)}
+         AS cumulative_share_pct
+FROM g ORDER BY rank
+"""

@@ -322,3 +322,15 @@ def gross_deduction_forecast(spark: SparkSession, base: str) -> DataFrame:
 def retailer_claim_clusters(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
     return models.retailer_claim_clusters(i.deductions, i.retailers)
+
+
+# --- collection focus -------------------------------------------------------------
+
+def claim_aging(spark: SparkSession, base: str) -> DataFrame:
+    """Open invalid claims by retailer and age band, as of the newest extract."""
+    cur = current_state.latest_versions(Inputs(spark, base).deductions)
+    return analytics.claim_aging(cur, analytics.latest_extract_date(cur))
+
+
+def reason_code_pareto(spark: SparkSession, base: str) -> DataFrame:
+    return analytics.reason_code_pareto(Inputs(spark, base).deductions)

@@ -112,3 +112,31 @@ def test_validity_model_auc(spark):
         m.withColumn("y", F.col("is_valid").cast("double")))
     assert auc >= 0.85
     assert m.where((F.col("p_valid") < 0) | (F.col("p_valid") > 1)).count() == 0
+
+
+def test_forecast_matches_least_squares(spark):
+    import numpy as np
+    from claimlens.functions.numeric import cents
+    base = data_dir("sf0.01")
+    got = {r.retailer_id: r for r in jobs.gross_deduction_forecast(spark, base).collect()}
+    cells = Inputs(spark, base).deductions.groupBy("retailer_id", "fiscal_quarter").agg(
+        F.sum(cents("deduction_amount")).alias("c")).collect()
+    series = {}
+    for r in cells:
+        t = int(r.fiscal_quarter[2:6]) * 4 + int(r.fiscal_quarter[7]) - 1
+        series.setdefault(r.retailer_id, []).append((t, r.c / 100.0))
+    next_t = max(t for s in series.values() for t, _ in s) + 1
+    for rid, pts in series.items():
+        if len(pts) < 2 or len({t for t, _ in pts}) < 2:
+            continue
+        t, y = np.array([p[0] for p in pts], float), np.array([p[1] for p in pts])
+        b, a = np.polyfit(t, y, 1)
+        assert got[rid].trend_per_quarter == pytest.approx(round(b, 2), abs=0.011)
+        assert got[rid].forecast_amount == pytest.approx(round(max(0.0, a + b * next_t), 2), abs=0.011)
+
+
+def test_clusters_cover_each_retailer_once(spark):
+    c = jobs.retailer_claim_clusters(spark, data_dir("sf0.01"))
+    n = Inputs(spark, data_dir("sf0.01")).deductions.select("retailer_id").distinct().count()
+    assert c.count() == n == c.select("retailer_id").distinct().count()
+    assert {r.cluster for r in c.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
