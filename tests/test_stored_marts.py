@@ -85,3 +85,28 @@ def test_refresh_replaces_only_one_quarter(spark):
         assert rows(after.where(F.col("fiscal_quarter") == q).select(*cols).toPandas()) == rows(fresh.toPandas())
         others = F.col("fiscal_quarter") != q
         assert rows(after.where(others).select(*cols).toPandas()) == rows(before[n].where(others).select(*cols).toPandas())
+
+
+def test_staged_and_quarantined_tables_add_up(spark):
+    from claimlens.plans.tables import write_staged
+    base = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="staged-")
+    got = {r.table: r.rows for r in write_staged(spark, base, out).collect()}
+    raw_d = spark.read.parquet(os.path.join(base, "deductions.parquet")).count()
+    raw_s = spark.read.parquet(os.path.join(base, "shipments.parquet")).count()
+    assert got["staged_deductions"] + got["quarantine_deductions"] == raw_d
+    assert got["staged_shipments"] + got["quarantine_shipments"] == raw_s
+    assert got["quarantine_deductions"] > 0
+
+
+def test_merging_extracts_into_the_claims_table(spark):
+    from claimlens.plans.inputs import Inputs
+    from claimlens.plans.tables import merge_extract
+    base = data_dir("odd")
+    raw = Inputs(spark, base).raw("deductions")
+    cut = F.col("extracted_at") < F.lit("2024-03-01").cast("timestamp_ntz")
+    table = tempfile.mkdtemp(prefix="claims-table-")
+    for extract in (raw.where(~cut), raw.where(cut), raw.where(~cut)):  # newer first, older later, then again
+        stored = merge_extract(spark, table, extract)
+    want = jobs.current_claims_upsert(spark, base)
+    assert rows(stored.select(*want.columns).toPandas()) == rows(want.toPandas())
