@@ -31,6 +31,24 @@ DEFAULTS = {
 }
 
 
+def sized_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` (compressed).
+
+    Starts with enough shuffle partitions that each holds about
+    ``target_partition_bytes`` before adaptive execution coalesces small ones,
+    so a stage never has to fit a multi-gigabyte partition in one task's
+    memory; skewed partitions above five times the median are split by AQE.
+    """
+    partitions = max(200, -(-input_bytes * 3 // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes * 2, 1 << 30)),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes * 4),
+    }
+
+
 def get_session(app_name: str = "claimlens", master: str | None = None,
                 extra: dict[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
