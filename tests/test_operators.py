@@ -140,3 +140,34 @@ def test_clusters_cover_each_retailer_once(spark):
     n = Inputs(spark, data_dir("sf0.01")).deductions.select("retailer_id").distinct().count()
     assert c.count() == n == c.select("retailer_id").distinct().count()
     assert {r.cluster for r in c.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_overlapping_promotions_match_all_pairs(spark):
+    import datetime as dt
+    import random
+    from claimlens.operators.quality import overlapping_promotions
+    rnd = random.Random(11)
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(120):
+        start = base + dt.timedelta(days=rnd.randint(0, 200))
+        length = rnd.choice([0, 0, 1, 3, 6, 7, 8, 20, 90, 400])
+        rows.append((f"P{i:03d}", rnd.choice(["R1", "R2"]), rnd.choice(["S1", "S2", "S3"]),
+                     "TPR", start, start + dt.timedelta(days=length)))
+    rows.append(("P900", "R1", "S1", "TPR", base + dt.timedelta(days=9), base))   # end before start
+    rows += [rows[0], rows[5]]                                                        # copies of one promotion
+    df = spark.createDataFrame(rows, "promo_id string, retailer_id string, sku_id string, promo_type string, "
+                                     "promo_start_date date, promo_end_date date")
+    def key(t):
+        return tuple("" if v is None else v for v in t)
+
+    got = sorted((tuple(r) for r in overlapping_promotions(df).collect()), key=key)
+    uniq = {r[0]: r for r in rows}
+    want = [(p, None, r, s, "reversed_dates") for p, r, s, _, a, b in uniq.values() if b < a]
+    good = [r for r in uniq.values() if r[5] >= r[4]]
+    for x in good:
+        for y in good:
+            if x[0] < y[0] and x[1:3] == y[1:3] and x[4] <= y[5] and y[4] <= x[5]:
+                want.append((x[0], y[0], x[1], x[2], "overlap"))
+    assert len(want) > 20
+    assert got == sorted(want, key=key)
