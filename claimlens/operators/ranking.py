@@ -7,7 +7,10 @@ third of the work alone. The two operators here avoid that:
 * ``rank_within`` numbers rows inside their group with a global range-
   partitioned sort (Spark splits even one hot group over many tasks by the
   order columns), then adds per-partition offsets taken from a small table
-  of (partition, group) counts.
+  of (partition, group) counts. The sorted rows are checkpointed once with
+  their positions, so the counts and the rows come from the same physical
+  partitioning (a recomputed sort could sample other range bounds or be
+  coalesced differently).
 * ``sample_within`` draws k rows per group with a salted two-stage top-k:
   every (group, salt) task keeps at most k candidates, and the second stage
   sees at most ``salt_buckets * k`` rows per group.
@@ -18,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlens.session import require_checkpoint_dir
+
 # monotonically_increasing_id keeps the partition index in the upper 31 bits
 # and the row's position inside the partition in the lower 33 bits.
 _POSITION_BITS = 33
@@ -34,6 +39,8 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     ordered = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
     ordered = (ordered.withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
                .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
+    require_checkpoint_dir(df.sparkSession)
+    ordered = ordered.checkpoint(eager=True)
     counts = ordered.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"),
                                                        F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -171,3 +171,21 @@ def test_overlapping_promotions_match_all_pairs(spark):
                 want.append((x[0], y[0], x[1], x[2], "overlap"))
     assert len(want) > 20
     assert got == sorted(want, key=key)
+
+
+def test_rank_within_holds_across_many_coalesced_partitions(spark):
+    conf = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000"}
+    old = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        df = hot_group_rows(spark, 30000)
+        order = [F.col("amount").desc(), F.col("id").asc()]
+        ranked = rank_within(df, ["g"], order, "r")
+        brute = df.withColumn("b", F.row_number().over(Window.partitionBy("g").orderBy(*order)))
+        j = ranked.join(brute, ["g", "id"])
+        assert j.count() == 30000
+        assert j.where(F.col("r") != F.col("b")).count() == 0
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

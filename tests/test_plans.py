@@ -44,6 +44,7 @@ def test_dimensions_are_broadcast(spark):
 
 def test_worklist_does_not_window_over_retailers(spark):
     text = plan(jobs.dispute_worklist(spark, data_dir("sf0.001")))
-    assert "rangepartitioning" in text
+    # The globally sorted rows are checkpointed once and read back as an existing RDD.
+    assert "ExistingRDD" in text
     windows = [line for line in text.splitlines() if line.strip().startswith("+- Window") or "Window [" in line]
     assert all("retailer_id" not in w or "_part" in w for w in windows)
