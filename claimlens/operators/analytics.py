@@ -211,14 +211,23 @@ def retailer_otif_rate(shipments: DataFrame, retailers: DataFrame) -> DataFrame:
 
 def channel_quarter_rollup(claims: DataFrame, retailers: DataFrame) -> DataFrame:
     """Claimed and invalid money by channel and quarter, with channel, quarter
-    and grand subtotals in one table (grouping sets, told apart by ``level``)."""
+    and grand subtotals in one table (grouping sets, told apart by ``level``).
+
+    Claims are first reduced to one row per (channel, quarter) with counts and
+    exact cent sums; the cube then re-aggregates those cells, so the fact rows
+    are aggregated once instead of once per grouping set.
+    """
     j = claims.select("retailer_id", "fiscal_quarter", "deduction_amount", "is_valid") \
         .join(retailers.select("retailer_id", "channel"), "retailer_id", "left")
-    g = j.cube("channel", "fiscal_quarter").agg(
+    cells = j.groupBy("channel", "fiscal_quarter").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum(cents("deduction_amount")).alias("_c"),
+        F.sum(F.when(_invalid(), cents("deduction_amount"))).alias("_ic"))
+    g = cells.cube("channel", "fiscal_quarter").agg(
         F.grouping_id().alias("_gid"),
-        F.count(F.lit(1)).alias("claims"),
-        money_sum("deduction_amount").alias("amount"),
-        money_sum_if(_invalid(), "deduction_amount").alias("_inv"))
+        F.sum("_n").cast("long").alias("claims"),
+        (F.sum("_c") / F.lit(100.0)).alias("amount"),
+        (F.sum("_ic") / F.lit(100.0)).alias("_inv"))
     level = (F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "channel")
              .when(F.col("_gid") == 2, "quarter").otherwise("total"))
     return g.select(level.alias("level"), "channel", "fiscal_quarter", "claims", "amount",
