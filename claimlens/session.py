@@ -9,6 +9,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark import SparkConf
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: zone-independent date logic, runtime re-planning
@@ -51,16 +53,43 @@ def sized_settings(input_bytes: int, target_partition_bytes: int = 256 << 20) ->
 
 def get_session(app_name: str = "claimlens", master: str | None = None,
                 extra: dict[str, str] | None = None) -> SparkSession:
+    """The active session, or a new one.
+
+    ``DEFAULTS`` fill only settings the cluster leaves unset (those not in
+    ``spark-defaults.conf`` or ``--conf``); ``extra`` is applied as given,
+    since the caller asked for it.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        started_with = active.sparkContext.getConf()
+        for k, v in DEFAULTS.items():
+            if not started_with.contains(k):
+                _try_set(active, k, v)
+        for k, v in (extra or {}).items():
+            _try_set(active, k, v)
+        return active
+    cluster = SparkConf()
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for k, v in {**DEFAULTS, **(extra or {})}.items():
+    for k, v in DEFAULTS.items():
+        if not cluster.contains(k):
+            builder = builder.config(k, v)
+    for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 
 
+def _try_set(spark: SparkSession, key: str, value: str) -> None:
+    """Set a runtime setting; settings fixed when the context started are left as they are."""
+    try:
+        spark.conf.set(key, value)
+    except AnalysisException:
+        return
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``, if any.
 
