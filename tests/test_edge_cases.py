@@ -209,3 +209,35 @@ def test_link_promotions_lowest_id(spark):
         "promo_end_date date, agreed_allowance_pct double")
     got = {r.deduction_id: r.linked_promo_id for r in rules.link_promotions(d, promos).collect()}
     assert got == {"DED-1": "PROMO-1", "n": None, "o": None}
+
+
+def test_raw_quality_profile_counts_match_python(spark):
+    import datetime as dt
+    import math
+    from claimlens.operators.quality import raw_quality_profile
+    nan = float("nan")
+    ts = dt.datetime(2024, 3, 10, 2, 30)
+    rows = [("A", 0.0, 1, True, ts, None), ("A", -0.0, 1, True, ts, None), ("B", nan, None, False, None, None),
+            ("B", nan, 2, None, ts, None), ("A", 0.0, 1, True, ts, None), (None, 1.5, 3, True, None, None)]
+    schema = "s string, d double, i int, b boolean, t timestamp_ntz, e string"
+    df = spark.createDataFrame(rows, schema)
+    empty = spark.createDataFrame([], schema)
+    got = {(r.table_name, r.column_name): r for r in raw_quality_profile({"t1": df, "t0": empty}).collect()}
+
+    def norm(v):
+        if isinstance(v, float):
+            return "nan" if math.isnan(v) else v + 0.0
+        return v
+
+    names = ["s", "d", "i", "b", "t", "e"]
+    repeated = len(rows) - len({tuple(norm(v) for v in row) for row in rows})
+    assert repeated == 2
+    for k, c in enumerate(names):
+        vals = [row[k] for row in rows]
+        r = got[("t1", c)]
+        assert r.row_count == 6
+        assert r.null_count == sum(v is None for v in vals)
+        assert r.distinct_count == len({norm(v) for v in vals if v is not None})
+        assert r.repeated_rows == repeated
+        z = got[("t0", c)]
+        assert (z.row_count, z.null_count, z.distinct_count, z.repeated_rows) == (0, 0, 0, 0)
