@@ -327,9 +327,13 @@ def retailer_claim_clusters(spark: SparkSession, base: str) -> DataFrame:
 # --- collection focus -------------------------------------------------------------
 
 def claim_aging(spark: SparkSession, base: str) -> DataFrame:
-    """Open invalid claims by retailer and age band, as of the newest extract."""
-    cur = current_state.latest_versions(Inputs(spark, base).deductions)
-    return analytics.claim_aging(cur, analytics.latest_extract_date(cur))
+    """Open invalid claims by retailer and age band, as of the newest extract.
+
+    The newest extract over all staged rows equals the newest over the current
+    state (each claim keeps its newest version), and needs only a one-column scan.
+    """
+    staged = Inputs(spark, base).deductions
+    return analytics.claim_aging(current_state.latest_versions(staged), analytics.latest_extract_date(staged))
 
 
 def reason_code_pareto(spark: SparkSession, base: str) -> DataFrame:
