@@ -95,3 +95,23 @@ def test_alert_stream_in_one_batch_equals_trailing_scores(spark):
     want = marts.trailing_anomaly_scores(Inputs(spark, base).deductions, Inputs(spark, base).retailers) \
         .where(F.col("direction").isin("spike", "drop"))
     assert rows(got.toPandas()) == rows(want.toPandas())
+
+
+def test_claim_state_reads_the_same_after_compaction(spark, feeds):
+    state = tempfile.mkdtemp(prefix="claim-state-")
+    q = claim_state.start_claim_state(spark, _files(feeds, "claims"), state, max_files_per_trigger=2)
+    _stop_after_first_batch(q)
+    before = rows(claim_state.current_claim_state(spark, state).toPandas())
+    first = claim_state.compact_claim_state(spark, state)
+    assert first is not None
+    assert rows(claim_state.current_claim_state(spark, state).toPandas()) == before
+    got = claim_state.run_claim_state(spark, _files(feeds, "claims"), state, max_files_per_trigger=1)
+    last = claim_state.compact_claim_state(spark, state)
+    assert last > first
+    after = claim_state.current_claim_state(spark, state)
+    want = current_state.latest_versions(Inputs(spark, data_dir("sf0.01")).deductions)
+    want = want.select(*claim_state.STREAM_STATE_COLUMNS)
+    assert rows(got.toPandas()) == rows(want.toPandas())
+    assert rows(after.toPandas()) == rows(want.toPandas())
+    assert claim_state.compact_claim_state(spark, state) == last
+    assert rows(claim_state.current_claim_state(spark, state).toPandas()) == rows(want.toPandas())
