@@ -341,6 +341,43 @@ def reason_code_pareto(claims: DataFrame) -> DataFrame:
     ).orderBy("rank")
 
 
+def recovery_funnel(current: DataFrame, retailers: DataFrame) -> DataFrame:
+    """Per retailer: claimed money narrowed to invalid claims, to invalid claims
+    disputed and to disputes won, the money recovered, and the invalid money
+    never disputed (left on the table), with the shares of invalid money
+    disputed and recovered.
+
+    One aggregation of exact cent sums per retailer; the retailer names are a
+    dimension lookup after it.
+    """
+    inv = _invalid()
+    disp = inv & F.col("is_disputed")
+    amt = cents("deduction_amount")
+    g = current.groupBy("retailer_id").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.coalesce(F.sum(amt), F.lit(0)).alias("_c"),
+        count_if(inv).alias("invalid_claims"),
+        F.coalesce(F.sum(F.when(inv, amt)), F.lit(0)).alias("_ic"),
+        count_if(disp).alias("disputed_claims"),
+        F.coalesce(F.sum(F.when(disp, amt)), F.lit(0)).alias("_dc"),
+        count_if(disp & (F.col("recovered_amount") > 0)).alias("won_claims"),
+        F.coalesce(F.sum(F.when(disp, cents("recovered_amount"))), F.lit(0)).alias("_rc"),
+        F.coalesce(F.sum(F.when(inv & ~F.col("is_disputed"), amt)), F.lit(0)).alias("_lc"),
+    )
+
+    def money(c: str) -> F.Column:
+        return F.col(c).cast("double") / F.lit(100.0)
+
+    return g.join(retailers.select("retailer_id", "retailer_name"), "retailer_id", "left").select(
+        "retailer_id", "retailer_name", "claims", money("_c").alias("claimed_amount"),
+        "invalid_claims", money("_ic").alias("invalid_amount"),
+        "disputed_claims", money("_dc").alias("disputed_amount"),
+        "won_claims", money("_rc").alias("recovered_amount"),
+        money("_lc").alias("left_on_table_amount"),
+        r(pct("_dc", "_ic"), 1).alias("dispute_coverage_pct"),
+        r(pct("_rc", "_ic"), 1).alias("recovery_pct"))
+
+
 # ---------------------------------------------------------------------------
 # Plain-SQL statements of the exact analyses.
 
@@ -514,3 +551,24 @@ SELECT reason_code, claims, CAST(c AS DOUBLE) / 100.0 AS amount, COALESCE(inv, 0
          AS cumulative_share_pct
 FROM g ORDER BY rank
 """
+
+RECOVERY_FUNNEL_SQL = CURRENT_CLAIMS_SQL + f""",
+g AS (SELECT retailer_id, CAST(COUNT(*) AS BIGINT) AS claims,
+             COALESCE(SUM({q.cents('deduction_amount')}), 0) AS c,
+             {q.count_if('NOT is_valid')} AS invalid_claims,
+             COALESCE(SUM({q.cents('deduction_amount')}) FILTER (WHERE NOT is_valid), 0) AS ic,
+             {q.count_if('NOT is_valid AND is_disputed')} AS disputed_claims,
+             COALESCE(SUM({q.cents('deduction_amount')}) FILTER (WHERE NOT is_valid AND is_disputed), 0) AS dc,
+             {q.count_if('NOT is_valid AND is_disputed AND recovered_amount > 0')} AS won_claims,
+             COALESCE(SUM({q.cents('recovered_amount')}) FILTER (WHERE NOT is_valid AND is_disputed), 0) AS rc,
+             COALESCE(SUM({q.cents('deduction_amount')}) FILTER (WHERE NOT is_valid AND NOT is_disputed), 0) AS lc
+      FROM cur GROUP BY 1)
+SELECT g.retailer_id, r.retailer_name, claims, CAST(c AS DOUBLE) / 100.0 AS claimed_amount,
+       invalid_claims, CAST(ic AS DOUBLE) / 100.0 AS invalid_amount,
+       disputed_claims, CAST(dc AS DOUBLE) / 100.0 AS disputed_amount,
+       won_claims, CAST(rc AS DOUBLE) / 100.0 AS recovered_amount,
+       CAST(lc AS DOUBLE) / 100.0 AS left_on_table_amount,
+       {q.rnd(q.pct('dc', 'ic'), 1)} AS dispute_coverage_pct,
+       {q.rnd(q.pct('rc', 'ic'), 1)} AS recovery_pct
+FROM g LEFT JOIN retailers r USING (retailer_id)
+"""

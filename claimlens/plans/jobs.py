@@ -338,3 +338,10 @@ def claim_aging(spark: SparkSession, base: str) -> DataFrame:
 
 def reason_code_pareto(spark: SparkSession, base: str) -> DataFrame:
     return analytics.reason_code_pareto(Inputs(spark, base).deductions)
+
+
+def recovery_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Per retailer: claimed, invalid, disputed and won money, recovery and the invalid money left undisputed."""
+    i = Inputs(spark, base)
+    return analytics.recovery_funnel(current_state.latest_versions(i.deductions), i.retailers)
+

@@ -59,3 +59,16 @@ def test_kpi_detail_columns(spark):
     d = executive_kpis(i.deductions, i.shipments, detail=True)
     assert d.columns[-2:] == ["shipments_with_deductions", "disputed_count"]
     assert d.agg(F.sum("disputed_count")).first()[0] == i.deductions.where("is_disputed").count()
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_recovery_funnel_narrows_and_splits_invalid_money(spark, sf):
+    f = jobs.recovery_funnel(spark, data_dir(sf))
+    got = f.collect()
+    assert got
+    for x in got:
+        assert x.claims >= x.invalid_claims >= x.disputed_claims >= x.won_claims
+        assert x.claimed_amount >= x.invalid_amount >= x.disputed_amount
+        assert round(x.invalid_amount * 100) == round(x.disputed_amount * 100) + round(x.left_on_table_amount * 100)
+    total = f.agg(F.sum("claims")).first()[0]
+    assert total == jobs.current_claims_upsert(spark, data_dir(sf)).count()
