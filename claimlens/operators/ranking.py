@@ -13,7 +13,9 @@ third of the work alone. The two operators here avoid that:
   coalesced differently).
 * ``sample_within`` draws k rows per group with a salted two-stage top-k:
   every (group, salt) task keeps at most k candidates, and the second stage
-  sees at most ``salt_buckets * k`` rows per group.
+  sees at most ``salt_buckets * k`` rows per group. Spark plans each
+  ``row_number() <= k`` filter with a partial group limit before its
+  shuffle, so every map task also sends at most k rows per group.
 """
 
 from __future__ import annotations
