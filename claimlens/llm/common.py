@@ -35,3 +35,14 @@ def stored(df: DataFrame) -> DataFrame:
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: str, spread_by: str, how: str = "inner", replicas: int = 16) -> DataFrame:
+    """``rows`` joined to ``table``, which has one row per ``on``.
+
+    The table is repeated ``replicas`` times and each row asks one replica,
+    picked by ``spread_by``. So the rows of a very common key spread over tasks.
+    """
+    replica = F.pmod(F.xxhash64(spread_by), F.lit(replicas)).cast("int")
+    copies = table.withColumn("_replica", F.explode(F.sequence(F.lit(0), F.lit(replicas - 1))))
+    return rows.withColumn("_replica", replica).join(copies, [on, "_replica"], how).drop("_replica")

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import lower_ascii, read
+from claimlens.llm.common import look_up, lower_ascii, read
 
 
 def sha256(text: Column) -> Column:
@@ -47,10 +47,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     clash = F.raise_error(F.concat(F.lit("different texts share the digest "), F.col("digest"))).cast("bigint")
     repeated = (by_digest.where(F.col("group_size") > 1)
                 .select("digest", "keep_id", F.when(F.col("texts") > 1, clash).otherwise(F.col("group_size")).alias("group_size")))
-    # Each copy looks its group up in one of several replicas, so a large group's copies spread over tasks.
-    repeated = repeated.withColumn("replica", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    replica = F.pmod(F.xxhash64("doc_id"), F.lit(salts)).cast("int").alias("replica")
-    found = rows.select("doc_id", "digest", replica).join(repeated, ["digest", "replica"], "left")
+    found = look_up(rows.select("doc_id", "digest"), repeated, "digest", "doc_id", "left", salts)
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return found.select("doc_id", keep.alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
                         keep.eqNullSafe(F.col("doc_id")).alias("kept"), F.col("digest").alias("text_sha256"))
