@@ -157,20 +157,22 @@ def discover(found: DataFrame, support: int = SUPPORT, confidence: float = CONFI
     return introduced.select("doc_id", "text_key", "start", "kind", (F.col("start") + F.length(value)).alias("end"), value.alias("value")).distinct()
 
 
-def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, text, base, spans``.
+def find(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: ``doc_id, text, base, spans`` and the columns to ``carry`` along.
 
     ``base`` holds the identifiers in known formats and ``spans`` these and the
     discovered ones, as structs of start, kind (its place in ``KINDS``), end and
     value. A null text counts as empty and has none. Repeated rows stay and have
     equal spans; null ids are kept. An empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"),
+                       *[F.col(c).alias(f"carried_{c}") for c in carry])
     found = docs.withColumn("base", known_formats(F.col("text"))).withColumn("text_key", F.xxhash64("text"))
     extra = discover(found).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "kind", "end", "value")).alias("extra"))
     same = F.expr("f.doc_id <=> e.doc_id AND f.text_key = e.text_key")
     spans = F.when(F.col("extra").isNull(), F.col("base")).otherwise(F.sort_array(F.concat("base", F.col("extra").cast(SPAN))))
-    return found.alias("f").join(extra.alias("e"), same, "left").select("f.doc_id", "text", "base", spans.alias("spans"))
+    return found.alias("f").join(extra.alias("e"), same, "left").select("f.doc_id", "text", "base", spans.alias("spans"),
+                                                                          *[F.col(f"carried_{c}").alias(c) for c in carry])
 
 
 def as_text(spans: Column) -> Column:
