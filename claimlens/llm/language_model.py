@@ -83,7 +83,7 @@ def event_scores(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
     out = np.zeros(counts.shape)
     steps, shorter = [], node
     for depth in reversed(range(1, DEPTH)):
-        shorter, parent = np.unique(shorter >> 8 & ((1 << 8 * depth) - 1) << 8 | shorter & 255, return_inverse=True)
+        shorter, parent = np.unique((shorter >> 8 & ((1 << 8 * depth) - 1)) << 8 | shorter & 255, return_inverse=True)
         steps.append((parent, len(shorter)))
     for kind in range(counts.shape[1]):
         weight = np.repeat(counts[:, kind].astype(np.float64), 8)
@@ -246,7 +246,7 @@ def score_texts(texts: DataFrame, frequent: int = FREQUENT) -> DataFrame:
         F.sum(F.coalesce("known", (F.col("n") > 0).cast("bigint"))).alias("n_known"),
         F.sum(F.coalesce("counts", F.log10(F.col("n") + 1.0))).alias("counts"), F.max("bytes").alias("bytes"),
         *[(F.sum(F.coalesce(c, f"word_{c}")) + F.lit(float(share[k]))).alias(c) for k, c in enumerate(ls)])
-    best = F.greatest(*ls)
+    best = F.greatest(*ls, ls[0])
     log = best + F.log(sum((F.exp(F.col(c) - best) for c in ls), F.lit(0.0)))
     sums = sums.select("*", log.alias("log"))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
