@@ -9,20 +9,15 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["shipments", "deductions", "promotions", "retailers", "warehouses", "products",
-          "carriers", "reason_codes"]
-
-
 def data_dir(sf: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in TABLES:
-        p = os.path.join(base, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for name in os.listdir(base):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{os.path.join(base, name)}')")
     return con
 
 
