@@ -12,6 +12,7 @@ import hashlib
 import heapq
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -45,6 +46,7 @@ class WordBpe:
         pairs = (m.split(" ") if isinstance(m, str) else m for m in parts["model"]["merges"])
         self.ranks = {(a, b): rank for rank, (a, b) in enumerate(pairs)}
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
+        self.special_starts = {s[0] for s in self.special}
         self.strings = {i: s for s, i in (self.ids | self.special).items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.symbols = byte_symbols()
@@ -91,7 +93,7 @@ class WordBpe:
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``. Special tokens written out in it get their own ids."""
         out: list[int] = []
-        for part in self.special_pattern.split(text):
+        for part in [text] if self.special_starts.isdisjoint(text) else self.special_pattern.split(text):
             if part in self.special:
                 out.append(self.special[part])
                 continue
@@ -112,7 +114,8 @@ class WordIds(dict):
         self.bpe, self.limit = bpe, limit
 
     def __missing__(self, word: bytes) -> bytes:
-        return self.keep(word, np.array(self.bpe.encode(word.decode()), "<u4").tobytes())
+        ids = self.bpe.encode(word.decode())
+        return self.keep(word, struct.pack(f"<{len(ids)}I", *ids))
 
     def keep(self, word: bytes, value: bytes) -> bytes:
         if len(self) >= self.limit:

@@ -165,7 +165,7 @@ def library_ids(definition: str) -> WordIds:
     key = hash(definition)
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = WordIds(LibraryBpe(definition))
+        _LOADED[key] = WordIds(LibraryBpe(definition), limit=1_000_000)
     return _LOADED[key]
 
 
