@@ -288,6 +288,8 @@ def promotion_claim_summary(claims: DataFrame, promotions: DataFrame) -> DataFra
 
 AGE_BUCKETS = [(0, 30, "0-30"), (31, 60, "31-60"), (61, 90, "61-90"), (91, 180, "91-180")]
 OLDEST_BUCKET = "181+"
+# Claims dated after the day that ages are counted to.
+FUTURE_BUCKET = "future"
 
 
 def age_bucket(days: F.Column) -> F.Column:
@@ -296,7 +298,7 @@ def age_bucket(days: F.Column) -> F.Column:
     for lo, hi, label in AGE_BUCKETS:
         cond = days.between(lo, hi)
         out = F.when(cond, label) if out is None else out.when(cond, label)
-    return out.when(days > AGE_BUCKETS[-1][1], OLDEST_BUCKET)
+    return out.when(days > AGE_BUCKETS[-1][1], OLDEST_BUCKET).when(days < 0, FUTURE_BUCKET)
 
 
 def claim_aging(current: DataFrame, as_of) -> DataFrame:
@@ -304,12 +306,12 @@ def claim_aging(current: DataFrame, as_of) -> DataFrame:
 
     Age is days from the claim date to ``as_of`` (a date). Collectors work
     the oldest money first, because retailers stop accepting disputes after
-    their dispute window. Claims dated after ``as_of`` are not counted.
+    their dispute window. Claims dated after ``as_of`` have a band of their own.
     """
     open_ = current.where(_invalid() & ~F.col("is_disputed"))
     aged = open_.select("retailer_id", "deduction_amount",
                         F.datediff(F.lit(as_of).cast("date"), F.col("deduction_date")).alias("age_days"))
-    g = aged.where(F.col("age_days") >= 0).groupBy("retailer_id", age_bucket(F.col("age_days")).alias("age_bucket")) \
+    g = aged.where(F.col("age_days").isNotNull()).groupBy("retailer_id", age_bucket(F.col("age_days")).alias("age_bucket")) \
         .agg(F.count(F.lit(1)).alias("open_claims"), money_sum("deduction_amount").alias("open_amount"),
              F.max("age_days").alias("oldest_days"))
     return g
@@ -534,16 +536,16 @@ a AS (SELECT retailer_id, deduction_amount,
       FROM cur WHERE NOT is_valid AND NOT is_disputed)
 SELECT retailer_id,
        CASE """ + " ".join(f"WHEN age_days BETWEEN {lo} AND {hi} THEN '{label}'" for lo, hi, label in AGE_BUCKETS) + \
-    f""" ELSE '{OLDEST_BUCKET}' END AS age_bucket,
+    f""" WHEN age_days < 0 THEN '{FUTURE_BUCKET}' ELSE '{OLDEST_BUCKET}' END AS age_bucket,
        CAST(COUNT(*) AS BIGINT) AS open_claims, {q.money_sum('deduction_amount')} AS open_amount,
        MAX(age_days) AS oldest_days
-FROM a WHERE age_days >= 0 GROUP BY 1, 2
+FROM a WHERE age_days IS NOT NULL GROUP BY 1, 2
 """
 
-REASON_CODE_PARETO_SQL = STAGED_CTES_SQL + f""",
+REASON_CODE_PARETO_SQL = CURRENT_CLAIMS_SQL + f""",
 g AS (SELECT reason_code, CAST(COUNT(*) AS BIGINT) AS claims, SUM({q.cents('deduction_amount')}) AS c,
              {q.money_sum_if('NOT is_valid', 'deduction_amount')} AS inv
-      FROM sd GROUP BY reason_code)
+      FROM cur GROUP BY reason_code)
 SELECT reason_code, claims, CAST(c AS DOUBLE) / 100.0 AS amount, COALESCE(inv, 0.0) AS invalid_amount,
        CAST(row_number() OVER (ORDER BY c DESC, reason_code ASC NULLS LAST) AS INTEGER) AS rank,
        {q.rnd(q.pct('c', 'SUM(c) OVER ()'), 2)} AS share_pct,

@@ -25,9 +25,17 @@ CURRENT_COLUMNS = STAGED_DEDUCTION_COLUMNS + ["versions"]
 VALUE_COLUMNS = [c for c in STAGED_DEDUCTION_COLUMNS if c not in ("deduction_id", "extracted_at")]
 
 
-def latest_versions(staged: DataFrame) -> DataFrame:
+def latest_versions(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per claim id: its newest staged row and ``versions`` (distinct
-    ``extracted_at`` values seen for it)."""
+    ``extracted_at`` values seen for it).
+
+    With ``columns``, only the id and these are read, compared and returned,
+    so analyses don't carry long notes through the aggregation.
+    """
+    if columns is not None:
+        values = [c for c in VALUE_COLUMNS if c in columns]
+        newest = staged.groupBy("deduction_id").agg(F.max(F.struct("extracted_at", *values)).alias("_b"))
+        return newest.select("deduction_id", *[F.col(f"_b.{c}").alias(c) for c in values])
     best = F.max(F.struct("extracted_at", *VALUE_COLUMNS)).alias("_b")
     g = staged.groupBy("deduction_id").agg(best, F.count_distinct("extracted_at").alias("versions"))
     return g.select("deduction_id", *[F.col(f"_b.{c}").alias(c) for c in STAGED_DEDUCTION_COLUMNS

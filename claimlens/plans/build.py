@@ -72,16 +72,18 @@ BUILD_RESULT = StructType([StructField("mart", StringType(), False), StructField
 
 
 def build_marts(spark: SparkSession, base: str, out: str, fmt: str = "parquet",
-                only: tuple[str, ...] | None = None, partition_by_quarter: bool = False) -> DataFrame:
+                only: tuple[str, ...] | None = None, partition_by_quarter: bool = False,
+                source_fmt: str = "parquet") -> DataFrame:
     """Stage the raw tables below ``base`` and write the five marts below ``out``.
 
-    Each mart goes to ``<out>/<mart>``, replacing earlier output of that name.
+    Each mart goes to ``<out>/<mart>`` in the format ``fmt``, replacing earlier
+    output of that name. ``source_fmt`` is the format of the raw tables.
     ``only`` restricts the build to some marts; ``partition_by_quarter``
     writes each mart partitioned by ``fiscal_quarter`` (for later quarter
     refreshes). Returns one row per mart written with its row count, read
     back from the written files.
     """
-    inputs = _check_inputs(spark, base, fmt)
+    inputs = _check_inputs(spark, base, source_fmt)
     plans = mart_plans(inputs)
     rows = []
     for name in MART_NAMES:
@@ -130,17 +132,16 @@ def refresh_quarter_partition(spark: SparkSession, base: str, store: str, quarte
     partitioned by quarter with a full rebuild's rows for that quarter.
 
     Lags and z-scores see the whole history (the marts are computed over all
-    quarters and only then filtered); dynamic partition overwrite leaves every
-    other quarter's files untouched.
+    quarters and only then filtered). Only the quarter's own folder is written,
+    so other quarters stay untouched and a quarter without rows ends up empty.
     """
-    inputs = Inputs(spark, base)
+    inputs = _check_inputs(spark, base, "parquet")
     plans = mart_plans(inputs)
     rows = []
     for name in MART_NAMES:
         part = plans[name]().where(F.col("fiscal_quarter") == F.lit(quarter))
         path = _mart_path(store, name)
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("fiscal_quarter").format(fmt).save(path))
+        write_table(part.drop("fiscal_quarter"), f"{path}/fiscal_quarter={quarter}", fmt)
         stored = read_result(spark, path, fmt).where(F.col("fiscal_quarter") == F.lit(quarter))
         rows.append((name, stored.count()))
     return _schema_result(rows, REFRESH_RESULT, spark)

@@ -17,12 +17,12 @@ class Inputs:
     until an action, so a plan that touches two tables scans only those two.
     """
 
-    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", check: bool = False) -> None:
+    def __init__(self, spark: SparkSession, base: str, fmt: str = "parquet", check: bool = True) -> None:
         self.spark, self.base, self.fmt, self.check = spark, base, fmt, check
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        """The raw table; with ``check`` its file schema is verified first."""
+        """The raw table; its files' schemas are verified first unless ``check`` is off."""
         if name not in self._raw:
             self._raw[name] = read_table(self.spark, table_path(self.base, name, self.fmt), name, self.fmt,
                                          check=self.check)

@@ -157,6 +157,11 @@ def current_claims_upsert(spark: SparkSession, base: str) -> DataFrame:
     return current_state.latest_versions(Inputs(spark, base).deductions)
 
 
+def current_claims(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """The newest version of every claim, reduced to ``columns``."""
+    return current_state.latest_versions(Inputs(spark, base).deductions, list(columns))
+
+
 def top_claimed_skus(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     i = Inputs(spark, base)
     return analytics.top_claimed_skus(i.deductions, i.products, n)
@@ -176,16 +181,19 @@ def approx_claimed_shipments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_sample_claims(spark: SparkSession, base: str, k: int = 50, seed: int = 7) -> DataFrame:
-    return analytics.audit_sample_claims(current_claims_upsert(spark, base), k, seed)
+    return analytics.audit_sample_claims(
+        current_claims(spark, base, "is_valid", "reason_code", "retailer_id", "fiscal_quarter", "deduction_amount"), k, seed)
 
 
 def dispute_worklist(spark: SparkSession, base: str) -> DataFrame:
-    i = Inputs(spark, base)
-    return analytics.dispute_worklist(current_state.latest_versions(i.deductions), i.retailers)
+    current = current_claims(spark, base, "is_valid", "is_disputed", "reason_code", "retailer_id", "fiscal_quarter",
+                             "deduction_amount")
+    return analytics.dispute_worklist(current, Inputs(spark, base).retailers)
 
 
 def dispute_outcome_summary(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.dispute_outcome_summary(current_claims_upsert(spark, base))
+    return analytics.dispute_outcome_summary(current_claims(
+        spark, base, "retailer_id", "fiscal_quarter", "is_disputed", "recovered_amount", "resolution_days"))
 
 
 def root_cause_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -271,7 +279,8 @@ def unmatched_promo_claims(spark: SparkSession, base: str) -> DataFrame:
 
 
 def double_dip_claims(spark: SparkSession, base: str) -> DataFrame:
-    return quality.double_dip_claims(current_claims_upsert(spark, base))
+    return quality.double_dip_claims(
+        current_claims(spark, base, "shipment_id", "reason_code", "deduction_amount", "invoice_amount"))
 
 
 # --- stored marts ------------------------------------------------------------
@@ -306,22 +315,22 @@ def anomaly_alert_stream(spark: SparkSession, base: str, state_dir: str | None =
 
 def claim_validity_model(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
-    return models.claim_validity_model(current_state.latest_versions(i.deductions), i.shipments, i.retailers)
+    return models.claim_validity_model(current_state.latest_versions(i.deductions, models.CLAIM_COLUMNS), i.shipments, i.retailers)
 
 
 def dispute_recovery_model(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
-    return models.dispute_recovery_model(current_state.latest_versions(i.deductions), i.shipments, i.retailers)
+    return models.dispute_recovery_model(current_state.latest_versions(i.deductions, models.CLAIM_COLUMNS), i.shipments, i.retailers)
 
 
 def gross_deduction_forecast(spark: SparkSession, base: str) -> DataFrame:
-    i = Inputs(spark, base)
-    return models.gross_deduction_forecast(i.deductions, i.retailers)
+    current = current_claims(spark, base, "retailer_id", "fiscal_quarter", "deduction_amount")
+    return models.gross_deduction_forecast(current, Inputs(spark, base).retailers)
 
 
 def retailer_claim_clusters(spark: SparkSession, base: str) -> DataFrame:
-    i = Inputs(spark, base)
-    return models.retailer_claim_clusters(i.deductions, i.retailers)
+    current = current_claims(spark, base, "retailer_id", "reason_code", "is_valid")
+    return models.retailer_claim_clusters(current, Inputs(spark, base).retailers)
 
 
 # --- collection focus -------------------------------------------------------------
@@ -333,15 +342,16 @@ def claim_aging(spark: SparkSession, base: str) -> DataFrame:
     state (each claim keeps its newest version), and needs only a one-column scan.
     """
     staged = Inputs(spark, base).deductions
-    return analytics.claim_aging(current_state.latest_versions(staged), analytics.latest_extract_date(staged))
+    return analytics.claim_aging(current_state.latest_versions(
+        staged, ["retailer_id", "is_valid", "is_disputed", "deduction_amount", "deduction_date"]), analytics.latest_extract_date(staged))
 
 
 def reason_code_pareto(spark: SparkSession, base: str) -> DataFrame:
-    return analytics.reason_code_pareto(Inputs(spark, base).deductions)
+    return analytics.reason_code_pareto(current_claims(spark, base, "reason_code", "deduction_amount", "is_valid"))
 
 
 def recovery_funnel(spark: SparkSession, base: str) -> DataFrame:
     """Per retailer: claimed, invalid, disputed and won money, recovery and the invalid money left undisputed."""
-    i = Inputs(spark, base)
-    return analytics.recovery_funnel(current_state.latest_versions(i.deductions), i.retailers)
+    current = current_claims(spark, base, "retailer_id", "is_valid", "is_disputed", "deduction_amount", "recovered_amount")
+    return analytics.recovery_funnel(current, Inputs(spark, base).retailers)
 

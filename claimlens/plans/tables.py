@@ -3,21 +3,21 @@
 ``write_staged`` writes the staged claims and shipments next to the rows
 staging rejected, so every raw row ends up in exactly one table.
 ``merge_extract`` folds one claim extract into a stored current-state table.
-The merged state is checkpointed to the shared checkpoint folder before the
-table is replaced, so the overwrite never reads the files it deletes, and a
-retried task recomputes from the checkpoint rather than from the whole
-history of merges.
+Every merge writes a whole new version beside the old one. Readers move to it
+when an empty marker file appears, which is one step; a merge that stops
+before it leaves the table as it was.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimlens.operators import current_state, staging
 from claimlens.plans.inputs import Inputs
-from claimlens.session import require_checkpoint_dir
+from claimlens.session import state_path
 from claimlens.sources.tables import read_result, write_table
 
 STAGED_RESULT = StructType([StructField("table", StringType(), False), StructField("rows", LongType(), True)])
@@ -45,26 +45,71 @@ def write_staged(spark: SparkSession, base: str, out: str, fmt: str = "parquet")
     return spark.createDataFrame(rows, STAGED_RESULT)
 
 
-def _state(spark: SparkSession, table: str) -> tuple[DataFrame, DataFrame]:
-    try:
-        return (spark.read.parquet(table.rstrip("/") + "/current"),
-                spark.read.parquet(table.rstrip("/") + "/versions"))
-    except AnalysisException:
-        return current_state.empty_state(spark)
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table below the shared checkpoint folder, and read from there."""
+    path = state_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    write_table(df, path)
+    return read_result(df.sparkSession, path)
+
+
+def staged_deductions(spark: SparkSession, base: str) -> DataFrame:
+    """Write the staged claims table."""
+    return _written(staging.stage_deductions(Inputs(spark, base).raw("deductions")), "staged_deductions")
+
+
+def staged_shipments(spark: SparkSession, base: str) -> DataFrame:
+    """Write the staged shipments table."""
+    return _written(staging.stage_shipments(Inputs(spark, base).raw("shipments")), "staged_shipments")
+
+
+def quarantined_deductions(spark: SparkSession, base: str) -> DataFrame:
+    """Write the table of claim rows that staging rejects."""
+    return _written(staging.quarantine_bad_deductions(Inputs(spark, base).raw("deductions")), "quarantine_deductions")
+
+
+def quarantined_shipments(spark: SparkSession, base: str) -> DataFrame:
+    """Write the table of shipment rows that staging rejects."""
+    return _written(staging.quarantine_bad_shipments(Inputs(spark, base).raw("shipments")), "quarantine_shipments")
+
+
+def _newest_version(spark: SparkSession, table: str) -> int:
+    """Number of the newest complete version of the table; 0 if none was ever completed."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(table.rstrip("/") + "/complete-*")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return max((int(f.getPath().getName().rpartition("-")[2]) for f in found or []), default=0)
+
+
+def _complete(spark: SparkSession, table: str, version: int) -> None:
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/complete-{version}")
+    if not mark.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(mark):
+        raise RuntimeError(f"another merge has completed version {version} of {table}")
+
+
+def current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The stored current state at ``table``."""
+    version = _newest_version(spark, table)
+    return spark.read.parquet(f"{table.rstrip('/')}/version-{version}/current") if version else current_state.empty_state(spark)[0]
 
 
 def merge_extract(spark: SparkSession, table: str, raw_extract: DataFrame) -> DataFrame:
     """Merge one raw claim extract into the current-state claims table at ``table``.
 
-    Rows failing the staging guard are skipped. An older version never
-    replaces a newer one, and merging the same extract again leaves the table
-    as it was. Returns the stored current state.
+    Rows failing the staging guard are skipped. An older version of a claim
+    never replaces a newer one, and merging the same extract again leaves the
+    table as it was. Only a table that never had a complete version counts as
+    empty; one that can't be read is an error. Returns the stored current state.
+    Earlier versions stay until the caller removes them.
     """
-    require_checkpoint_dir(spark)
-    cur, ledger = _state(spark, table)
+    version = _newest_version(spark, table)
+    old, new = (f"{table.rstrip('/')}/version-{v}" for v in (version, version + 1))
+    if version:
+        cur, ledger = spark.read.parquet(f"{old}/current"), spark.read.parquet(f"{old}/versions")
+    else:
+        cur, ledger = current_state.empty_state(spark)
     staged = staging.stage_deductions(raw_extract, with_load_time=False)
-    new_cur, new_ledger = current_state.merge_claims(cur, ledger, staged)
-    new_cur, new_ledger = new_cur.checkpoint(), new_ledger.checkpoint()
-    new_cur.write.mode("overwrite").parquet(table.rstrip("/") + "/current")
-    new_ledger.write.mode("overwrite").parquet(table.rstrip("/") + "/versions")
-    return spark.read.parquet(table.rstrip("/") + "/current")
+    cur, ledger = current_state.merge_claims(cur, ledger, staged)
+    # A merge that stopped may have left parts of this version behind.
+    ledger.write.mode("overwrite").parquet(f"{new}/versions")
+    cur.write.mode("overwrite").parquet(f"{new}/current")
+    _complete(spark, table, version + 1)
+    return current_table(spark, table)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -42,9 +43,9 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
                schema: StructType | None = None, check: bool = True) -> DataFrame:
     """Read one raw table at ``path`` with its declared schema.
 
-    Parquet with ``check``: the footer schema is compared with the declared
-    one (names, order and types) and a mismatch raises ``SchemaMismatch``
-    before any job runs. Without ``check`` the declared schema is applied
+    Parquet with ``check``: the schemas of all files together are compared with
+    the declared one (names, order and types), and a column that any file
+    renames, adds or retypes raises ``SchemaMismatch`` before any job runs. Without ``check`` the declared schema is applied
     directly, which skips reading footers while planning (a retyped column
     still fails when read). CSV: the header must name the declared columns
     in order and every value must parse (FAILFAST), so a malformed file
@@ -54,9 +55,14 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
     if fmt == "parquet":
         if not check:
             return spark.read.schema(declared).parquet(path)
-        df = spark.read.parquet(path)
-        check_schema(df.schema, declared, f"{table} at {path}")
-        return df
+        try:
+            found = spark.read.option("mergeSchema", True).parquet(path).schema
+        except Py4JJavaError as e:
+            if "CANNOT_MERGE" not in str(e.java_exception):
+                raise
+            raise SchemaMismatch(f"{table} at {path}: files differ in a column's type") from e
+        check_schema(found, declared, f"{table} at {path}")
+        return spark.read.schema(declared).parquet(path)
     if fmt == "csv":
         return (spark.read.schema(declared)
                 .option("header", True)

@@ -1,8 +1,9 @@
 """Trailing-history anomaly alerts raised as claims stream in.
 
-A fiscal quarter is complete once the feed has carried a claim extracted at
-least ``close_after_days`` after the quarter's last day. From then on later
-claims for that quarter are ignored, and every (retailer name, reason code)
+A fiscal quarter closes ``close_after_days`` after its last day. Claims extracted
+later than that are ignored, whichever micro-batch carries them. Extracts arrive
+in the order they were made, so once the feed has carried a claim extracted
+after the closing, every (retailer name, reason code)
 cell of the quarter is scored once against the earlier quarters of its own
 series; spikes and drops become alerts.
 
@@ -53,12 +54,10 @@ def quarter_closes_at(fiscal_quarter: F.Column, close_after_days: int) -> F.Colu
 
 
 def _partition(spark: SparkSession, path: str, batch_id: int, schema: StructType) -> DataFrame:
+    """What a micro-batch wrote; there is nothing only before the first. State that can't be read is an error."""
     if batch_id < 0:
         return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(f"{path}/_batch={batch_id}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/_batch={batch_id}")
 
 
 def _write(df: DataFrame, path: str, batch_id: int) -> None:
@@ -77,7 +76,7 @@ def advance(spark: SparkSession, batch: DataFrame, batch_id: int, retailers: Dat
     staged = stage_deductions(batch, with_load_time=False).join(
         retailers.select("retailer_id", "retailer_name"), "retailer_id", "left")
     closes = quarter_closes_at(F.col("fiscal_quarter"), close_after_days)
-    in_time = staged if clock_before is None else staged.where(closes > F.lit(clock_before))
+    in_time = staged.where(F.col("extracted_at") < closes)
     new_cells = in_time.groupBy("retailer_name", "reason_code", "fiscal_quarter").agg(
         F.count(F.lit(1)).alias("deduction_count"), F.sum(cents("deduction_amount")).alias("cents"))
     cells = prev_cells.unionByName(new_cells).groupBy("retailer_name", "reason_code", "fiscal_quarter").agg(

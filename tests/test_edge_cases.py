@@ -241,3 +241,12 @@ def test_raw_quality_profile_counts_match_python(spark):
         assert r.repeated_rows == repeated
         z = got[("t0", c)]
         assert (z.row_count, z.null_count, z.distinct_count, z.repeated_rows) == (0, 0, 0, 0)
+
+
+def test_names_fold_sharp_s_and_final_sigma(spark):
+    from pyspark.sql import functions as F
+
+    from claimlens.operators.quality import normalized_name
+    names = spark.createDataFrame([(" Straße",), ("STRASSE\t",), ("ΟΔΟΣ",), ("οδος",)], "n string")
+    got = [r[0] for r in names.select(normalized_name(F.col("n"))).collect()]
+    assert got[0] == got[1] == "strasse" and got[2] == got[3]

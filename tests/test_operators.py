@@ -119,7 +119,8 @@ def test_forecast_matches_least_squares(spark):
     from claimlens.functions.numeric import cents
     base = data_dir("sf0.01")
     got = {r.retailer_id: r for r in jobs.gross_deduction_forecast(spark, base).collect()}
-    cells = Inputs(spark, base).deductions.groupBy("retailer_id", "fiscal_quarter").agg(
+    # A claim that was sent again counts once, with its newest amount.
+    cells = jobs.current_claims_upsert(spark, base).groupBy("retailer_id", "fiscal_quarter").agg(
         F.sum(cents("deduction_amount")).alias("c")).collect()
     series = {}
     for r in cells:

@@ -38,7 +38,7 @@ def test_csv_round_trip_gives_the_same_marts(spark):
                     os.path.join(csv_in, f"{t}.csv"), "csv")
     pq_out, csv_out = tempfile.mkdtemp(prefix="marts-pq-"), tempfile.mkdtemp(prefix="marts-csv-")
     build.build_marts(spark, base, pq_out).collect()
-    build.build_marts(spark, csv_in, csv_out, fmt="csv").collect()
+    build.build_marts(spark, csv_in, csv_out, fmt="csv", source_fmt="csv").collect()
     for n in build.MART_NAMES:
         a = read_result(spark, os.path.join(pq_out, n))
         b = read_result(spark, os.path.join(csv_out, n), "csv", schema=a.schema)
@@ -110,3 +110,68 @@ def test_merging_extracts_into_the_claims_table(spark):
         stored = merge_extract(spark, table, extract)
     want = jobs.current_claims_upsert(spark, base)
     assert rows(stored.select(*want.columns).toPandas()) == rows(want.toPandas())
+
+
+def test_a_merge_that_stops_half_way_loses_no_claim(spark, monkeypatch):
+    from claimlens.plans import tables
+    from claimlens.plans.inputs import Inputs
+    raw = Inputs(spark, data_dir("sf0.001")).raw("deductions")
+    table = tempfile.mkdtemp(prefix="claims-table-")
+    before = rows(tables.merge_extract(spark, table, raw).toPandas())
+
+    def stop(*args):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "_complete", stop)
+        with pytest.raises(KeyboardInterrupt):
+            tables.merge_extract(spark, table, raw.limit(10))
+    assert rows(tables.current_table(spark, table).toPandas()) == before
+    assert rows(tables.merge_extract(spark, table, raw.limit(10)).toPandas()) == before
+
+
+def test_an_unreadable_claims_table_is_an_error(spark):
+    from claimlens.plans.inputs import Inputs
+    from claimlens.plans.tables import merge_extract
+    raw = Inputs(spark, data_dir("sf0.001")).raw("deductions").limit(10)
+    table = tempfile.mkdtemp(prefix="claims-table-")
+    merge_extract(spark, table, raw)
+    os.rename(os.path.join(table, "version-1", "current"), os.path.join(table, "version-1", "moved"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        merge_extract(spark, table, raw)
+
+
+@pytest.mark.parametrize("change", [lambda d: d.withColumnRenamed("is_valid", "valid"), lambda d: d.withColumn("is_valid", F.lit("yes"))])
+def test_one_odd_part_file_stops_every_job(spark, change):
+    base, bad = data_dir("sf0.001"), tempfile.mkdtemp(prefix="raw-part-")
+    for t in build.BUILD_TABLES:
+        if t != "deductions":
+            shutil.copy(os.path.join(base, f"{t}.parquet"), bad)
+    claims = spark.read.parquet(os.path.join(base, "deductions.parquet"))
+    claims.write.parquet(os.path.join(bad, "deductions.parquet"))
+    change(claims.limit(5)).write.mode("append").parquet(os.path.join(bad, "deductions.parquet"))
+    out = tempfile.mkdtemp(prefix="marts-bad-")
+    for job in (jobs.executive_kpis, lambda s, b: jobs.build_marts(s, b, out)):
+        with pytest.raises(SchemaMismatch):
+            job(spark, bad)
+    assert os.listdir(out) == []
+
+
+def test_a_quarter_without_rows_is_emptied(spark):
+    base, less = data_dir("sf0.001"), tempfile.mkdtemp(prefix="raw-less-")
+    store, q = tempfile.mkdtemp(prefix="mart-store-"), "FY2024Q2"
+    build.build_marts(spark, base, store, partition_by_quarter=True).collect()
+    others = {n: read_result(spark, os.path.join(store, n)).where(F.col("fiscal_quarter") != q).count() for n in build.MART_NAMES}
+    for t in build.BUILD_TABLES:
+        df = spark.read.parquet(os.path.join(base, f"{t}.parquet"))
+        (df.where(F.col("fiscal_quarter") != q) if "fiscal_quarter" in df.columns else df).write.parquet(os.path.join(less, f"{t}.parquet"))
+    assert {r.rows_replaced for r in build.refresh_quarter_partition(spark, less, store, q).collect()} == {0}
+    for n in build.MART_NAMES:
+        after = read_result(spark, os.path.join(store, n))
+        assert after.where(F.col("fiscal_quarter") == q).count() == 0 and after.count() == others[n]
+
+
+def test_csv_marts_from_parquet_tables(spark):
+    out = tempfile.mkdtemp(prefix="marts-csv-")
+    written = build.build_marts(spark, data_dir("sf0.001"), out, fmt="csv").collect()
+    assert {r.mart for r in written} == set(build.MART_NAMES) and all(r.row_count > 0 for r in written)

@@ -89,12 +89,26 @@ def test_alert_stream_restart_gives_each_alert_once(spark, feeds):
     assert b.where(~F.col("direction").isin("spike", "drop")).count() == 0
 
 
-def test_alert_stream_in_one_batch_equals_trailing_scores(spark):
-    base = data_dir("sf0.01")
-    got = jobs.anomaly_alert_stream(spark, base)
-    want = marts.trailing_anomaly_scores(Inputs(spark, base).deductions, Inputs(spark, base).retailers) \
-        .where(F.col("direction").isin("spike", "drop"))
-    assert rows(got.toPandas()) == rows(want.toPandas())
+def test_alerts_do_not_depend_on_micro_batches(spark):
+    """One batch, many ordered batches and a restart raise the alerts of the claims extracted in time."""
+    i = Inputs(spark, data_dir("sf0.01"))
+    root = tempfile.mkdtemp(prefix="claimlens-ordered-")
+    split = i.raw("deductions").withColumn("_p", F.ntile(PARTS).over(Window.orderBy("extracted_at", "deduction_id")))
+    for p in range(1, PARTS + 1):
+        split.where(F.col("_p") == p).drop("_p").coalesce(1).write.parquet(os.path.join(root, f"part{p}"))
+        time.sleep(1.1)  # files are taken in the order of their times
+    source = os.path.join(root, "*")
+    one = alerts.run_alert_stream(spark, source, i.retailers, tempfile.mkdtemp(prefix="alerts-one-"))
+    many = alerts.run_alert_stream(spark, source, i.retailers, tempfile.mkdtemp(prefix="alerts-many-"), max_files_per_trigger=1)
+    resumed = tempfile.mkdtemp(prefix="alerts-resumed-")
+    _stop_after_first_batch(alerts.start_alert_stream(spark, source, i.retailers, resumed, max_files_per_trigger=2))
+    again = alerts.run_alert_stream(spark, source, i.retailers, resumed, max_files_per_trigger=2)
+    closes = alerts.quarter_closes_at(F.col("fiscal_quarter"), 120)
+    newest = i.deductions.agg(F.max("extracted_at")).first()[0]
+    in_time = i.deductions.where(F.col("extracted_at") < closes)
+    want = marts.trailing_anomaly_scores(in_time, i.retailers).where(F.col("direction").isin("spike", "drop") & (closes <= F.lit(newest)))
+    assert rows(one.toPandas()) == rows(many.toPandas()) == rows(again.toPandas()) == rows(want.toPandas())
+    assert one.count() > 0
 
 
 def test_claim_state_reads_the_same_after_compaction(spark, feeds):
