@@ -87,13 +87,13 @@ def format_chats(events: DataFrame) -> DataFrame:
 
     ``events`` has ``conv_id, seq, kind, target, role, text``. Null roles and
     texts count as empty, a null kind as ``message``. Events of one sequence
-    number are taken in the order of their other columns. Repeated rows count
+    number are taken in the order of their other columns, those without a number last. Repeated rows count
     as often as they occur. Rows without a ``conv_id`` make one conversation
     without one. An empty log gives an empty result; other columns are ignored.
 
     A conversation becomes one text and so passes through one task.
     """
-    event = F.struct("seq", F.coalesce("kind", F.lit("message")).alias("kind"), F.col("target").cast("bigint").alias("target"),
+    event = F.struct(F.col("seq").isNull().alias("unnumbered"), "seq", F.coalesce("kind", F.lit("message")).alias("kind"), F.col("target").cast("bigint").alias("target"),
                      F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     logs = events.groupBy("conv_id").agg(F.sort_array(F.collect_list(event)).alias("log"))
 
