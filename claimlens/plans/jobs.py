@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators import analytics, claims, current_state, enrichment, marts, models, quality, reports, staging
+from claimlens.operators import accrual, analytics, claims, current_state, enrichment, marts, models, quality, reports, staging
 from claimlens.plans import build
 from claimlens.plans.inputs import Inputs
 from claimlens.sources.tables import table_path
@@ -346,6 +346,11 @@ def claim_aging(spark: SparkSession, base: str) -> DataFrame:
         staged, ["retailer_id", "is_valid", "is_disputed", "deduction_amount", "deduction_date"]), analytics.latest_extract_date(staged))
 
 
+def deduction_accrual(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    """Claimed money per quarter so far, and what is expected to arrive later."""
+    return accrual.deduction_accrual(Inputs(spark, base).deductions, as_of)
+
+
 def reason_code_pareto(spark: SparkSession, base: str) -> DataFrame:
     return analytics.reason_code_pareto(current_claims(spark, base, "reason_code", "deduction_amount", "is_valid"))
 
