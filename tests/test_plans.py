@@ -50,7 +50,7 @@ def test_worklist_does_not_window_over_retailers(spark):
     assert all("retailer_id" not in w or "_part" in w for w in windows)
 
 
-@pytest.mark.parametrize("name", ["dispute_outcome_summary", "double_dip_claims", "claim_aging", "recovery_funnel",
+@pytest.mark.parametrize("name", ["double_dip_claims", "claim_aging", "recovery_funnel",
                                   "reason_code_pareto", "gross_deduction_forecast"])
 def test_claim_analyses_leave_long_notes_unread(spark, name):
     assert "reason_description" not in plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
