@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,17 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, UPPER.lower())
 
 
+def parts(batches: Iterator[pa.RecordBatch], text: str | int, size: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of about ``size`` bytes of text, where work on a text takes many times its memory."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        low = 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(sizes, (sizes[low - 1] if low else 0) + size)))
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once below the shared checkpoint folder and read back.
 

@@ -15,11 +15,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import look_up, read, stored
+from claimlens.llm.common import look_up, parts, read, stored
 from claimlens.llm.shingles import LOWER
 
 #: Trigrams are hashed into this many buckets.
@@ -43,17 +42,6 @@ class TextModel:
     log_likelihood: np.ndarray  # one row per bucket; the last column stands for none of the languages
 
 
-def parts(batches: Iterator[pa.RecordBatch], text: str | int) -> Iterator[pa.RecordBatch]:
-    """The batches in slices of about a megabyte of text, since trigrams take many times its memory."""
-    for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False))
-        low = 0
-        while low < len(batch):
-            high = max(low + 1, int(np.searchsorted(sizes, (sizes[low - 1] if low else 0) + STEP)))
-            yield batch.slice(low, high - low)
-            low = high
-
-
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed byte trigrams of all texts in a row, and where each text's begin and end."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -76,7 +64,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sa
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((len(languages), BUCKETS), np.int64)
-        for batch in parts(batches, 0):
+        for batch in parts(batches, 0, STEP):
             found, bounds = trigrams(batch.column(0))
             for lang, a, b in zip(batch.column(1).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 totals[languages.index(lang)] += np.bincount(found[a:b], minlength=BUCKETS)
@@ -101,7 +89,7 @@ def text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept) + ", evidence array<double>"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches, "text"):
+        for batch in parts(batches, "text", STEP):
             found, bounds = trigrams(batch.column("text"))
             sums = np.zeros((len(bounds) - 1, table.value.shape[1]))
             starts, stops = bounds[:-1], np.minimum(bounds[1:], len(found))

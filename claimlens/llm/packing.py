@@ -8,18 +8,22 @@ opens the next window.
 
 from __future__ import annotations
 
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.bpe import WordBpe, WordIds, read_vocabulary
-from claimlens.llm.common import read
+from claimlens.llm.bpe import PIECES, WordBpe, WordIds, read_vocabulary
+from claimlens.llm.common import parts, read
 
 WINDOW = 4096
 #: Tokens of a shard, at which it is packed.
@@ -30,17 +34,67 @@ END = 2
 QUERY_TERMS = 48
 NEIGHBOURS = 32
 K1, B = 1.2, 0.75
+#: Pieces of words whose ids a Python worker remembers.
+LIMIT = 500_000
+#: Bytes of text that are encoded at once.
+SLICE = 1 << 24
+PIECES_AND_ENDS = regex.compile(PIECES.pattern + "|\n")
 
 
-class LibraryBpe(WordBpe):
-    """The same encoder with the library's own merging, which is faster."""
+class PieceIds(dict):
+    """Ids of pieces by the library's own merging, as little-endian 32-bit integers. Forgets all at ``LIMIT`` pieces."""
+
+    def __init__(self, bpe: WordBpe, definition: str):
+        super().__init__()
+        self.symbols, self.model = bpe.symbols, tokenizers.Tokenizer.from_str(definition).model
+
+    def __missing__(self, piece: str) -> bytes:
+        if piece == "\n":
+            return b""
+        if len(self) >= LIMIT:
+            self.clear()
+        symbols = piece if piece.isascii() else "".join([self.symbols[b] for b in piece.encode()])
+        ids = [token.id for token in self.model.tokenize(symbols)]
+        self[piece] = value = struct.pack(f"<{len(ids)}I", *ids)
+        return value
 
-    def __init__(self, definition: str):
-        super().__init__(definition)
-        self.model = tokenizers.Tokenizer.from_str(definition).model
 
-    def merge(self, piece: str) -> list[int]:
-        return [token.id for token in self.model.tokenize(piece)]
+class ColumnBpe:
+    """Encodes whole columns: distinct words are cut in one go, and each distinct piece is looked up once."""
+
+    def __init__(self, definition: str):
+        bpe = WordBpe(definition)
+        self.words, self.pieces = WordIds(bpe), PieceIds(bpe, definition)
+        plain = [chr(c) for c in range(0x250) if chr(c).isprintable() and chr(c) not in bpe.special_starts | {" "}]
+        self.plain = "^[" + "".join([f"\\x{{{ord(c):x}}}" for c in plain]) + "]*$"
+
+    def plain_words(self, words: pa.Array) -> pa.Array:
+        """The ids of words of Latin letters and printable signs without special tokens."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("\n", words.type))[0].as_py() + "\n" * (len(words) > 0)
+        pieces = pa.array(PIECES_AND_ENDS.findall(unicodedata.normalize("NFC", text).lower()), pa.string()).dictionary_encode()
+        names = pieces.dictionary.to_pylist()
+        ids = pa.array([self.pieces[p] for p in names], pa.large_binary()).take(pieces.indices)
+        ends = np.cumsum(pc.binary_length(ids).to_numpy())
+        if names:
+            ends = ends[pieces.indices.to_numpy() == names.index("\n")]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(np.append(0, ends).astype(np.int64)), ids.buffers()[2]])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The token ids of each text."""
+        words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        plain = pc.match_substring_regex(coded.dictionary, self.plain)
+        others = coded.dictionary.filter(pc.invert(plain)).cast(pa.binary()).to_pylist()
+        ids = pa.concat_arrays([self.plain_words(coded.dictionary.filter(plain)),
+                                pa.array([self.words[w] for w in others], pa.large_binary())])
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        ids = ids.take(pa.array(place[coded.indices.to_numpy()]))
+        ends = np.append(0, np.cumsum(pc.binary_length(ids).to_numpy()) // 4)
+        bounds = ends[np.append(0, np.cumsum(pc.list_value_length(words).to_numpy()))].tolist()
+        tokens = np.frombuffer(ids.buffers()[2] or b"", "<u4", count=bounds[-1])
+        return [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 class Index:
@@ -120,7 +174,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = library_ids(definition.value)
+        bpe = column_bpe(definition.value)
         names, documents, held = [], [], 0
         sequence = TaskContext.get().partitionId() << 33
 
@@ -140,11 +194,10 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
             documents.clear()
             return batch
 
-        for batch in batches:
-            for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = b"".join([ids_of[w] for w in text.as_buffer().to_pybytes().split()])
+        for batch in parts(batches, 1, SLICE):
+            for name, ids in zip(batch.column(0).to_pylist(), bpe.encode(batch.column(1))):
                 names.append(name)
-                documents.append(np.append(np.frombuffer(ids, "<u4"), np.uint32(END)))
+                documents.append(np.append(ids, np.uint32(END)))
                 held += len(documents[-1])
                 if held >= shard:
                     yield flush()
@@ -158,14 +211,14 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
 
 
 #: The encoder in use, kept by a Python worker for its later tasks.
-_LOADED: dict[int, WordIds] = {}
+_LOADED: dict[int, ColumnBpe] = {}
 
 
-def library_ids(definition: str) -> WordIds:
+def column_bpe(definition: str) -> ColumnBpe:
     key = hash(definition)
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = WordIds(LibraryBpe(definition), limit=1_000_000)
+        _LOADED[key] = ColumnBpe(definition)
     return _LOADED[key]
 
 
