@@ -23,7 +23,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
                        F.lit(None).cast("string").alias("suffix"))
     found = language_id.identify(rows, language_id.fit(docs)).select(F.col("id").alias("key"), F.col("lang").alias("found"))
     labels = docs.select("key", "lang").join(found.distinct(), "key")
-    changed = labels.where("NOT found <=> lower(lang)").select("key", "found", F.lit(True).alias("changed")).distinct()
+    changed = labels.where("found IS NULL OR NOT found <=> lower(lang)").select("key", "found", F.lit(True).alias("changed")).distinct()
     docs = docs.join(changed, "key", "left").where("changed IS NULL OR found IS NOT NULL")
     return docs.withColumn("lang", F.coalesce("found", "lang")).select(COLUMNS)
 
