@@ -9,9 +9,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,10 @@ from claimlens.llm.shingles import LOWER
 
 #: Trigrams are hashed into this many buckets.
 BUCKETS = 1 << 16
-#: Expected number of labelled texts that the trigram models learn from.
+#: Expected number of labelled texts that the trigram models learn from ...
 SAMPLE = 20_000
-#: Models are made for this many of the most frequent labels at most.
-LANGUAGES = 32
+#: ... and how many each language has at least, or all of its texts.
+LEAST = 500
 #: Chance that a declared language is right.
 DECLARED_RIGHT = 0.9
 #: Neighbouring trigrams share letters, so each counts as this part of an observation.
@@ -53,23 +52,29 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(16)).astype(np.uint16), offsets - offsets[0]
 
 
-def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sample: int = SAMPLE) -> TextModel:
-    """Trigram models of the languages in ``label_col``, learned from about ``sample`` texts picked by hash."""
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sample: int = SAMPLE, least: int = LEAST) -> TextModel:
+    """Trigram models of all languages in ``label_col``.
+
+    They learn from about ``sample`` texts picked by hash, and from more of the
+    languages that would have fewer than ``least`` among these.
+    """
     labelled = labelled.select(F.col(text_col).alias("text"), F.lower(label_col).alias("lang")).where("text <> '' AND lang <> ''")
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    languages = sorted(r.lang for r in counts)
-    share = sample / max(sample, sum(r["count"] for r in counts))
-    picked = labelled.where(F.col("lang").isin(languages) & (
-        F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000))))
+    counts = dict(labelled.groupBy("lang").count().collect())
+    languages = sorted(counts)
+    number = {lang: k for k, lang in enumerate(languages)}
+    share = sample / max(sample, sum(counts.values()))
+    shares = labelled.sparkSession.createDataFrame(
+        [(lang, int(min(1.0, max(share, least / n)) * 1_000_000)) for lang, n in counts.items()], "lang string, share bigint")
+    picked = (labelled.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share"))
+              .select("text", "lang"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(languages), BUCKETS), np.int64)
         for batch in parts(batches, 0, STEP):
             found, bounds = trigrams(batch.column(0))
-            for lang, a, b in zip(batch.column(1).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
-                totals[languages.index(lang)] += np.bincount(found[a:b], minlength=BUCKETS)
-        at, bucket = np.nonzero(totals)
-        yield pa.RecordBatch.from_pydict({"language": at, "bucket": bucket, "n": totals[at, bucket]})
+            language = np.array([number[lang] for lang in batch.column(1).to_pylist()], np.int64)
+            sizes = np.diff(np.minimum(bounds, len(found)))
+            keys, n = np.unique(np.repeat(language, sizes) * BUCKETS + found, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"language": keys // BUCKETS, "bucket": keys % BUCKETS, "n": n})
 
     table = np.full((BUCKETS, len(languages)), 0.5)
     sums = picked.mapInArrow(count, "language bigint, bucket bigint, n bigint").groupBy("language", "bucket").agg(F.sum("n").alias("n"))
@@ -103,10 +108,18 @@ def text_evidence(rows: DataFrame, model: TextModel) -> DataFrame:
     return rows.mapInArrow(score, schema)
 
 
-def softmax(logs: list[Column]) -> list[Column]:
-    top = F.greatest(*logs) if len(logs) > 1 else logs[0]
-    parts = [F.exp(v - top) for v in logs]
-    return [p / reduce(Column.__add__, parts) for p in parts]
+def let(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of ``value``, which is computed only once."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda done, v: done + v)
+
+
+def softmax(logs: Column) -> Column:
+    powers = let(logs, lambda ls: let(F.array_max(ls), lambda top: F.transform(ls, lambda v: F.exp(v - top))))
+    return let(powers, lambda parts: let(total(parts), lambda whole: F.transform(parts, lambda v: v / whole)))
 
 
 def identify(rows: DataFrame, model: TextModel) -> DataFrame:
@@ -118,39 +131,36 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     suffix. Repeated rows stay. An empty table gives an empty result.
     """
     n = len(model.languages)
-    rows = rows.select("id", "text", F.lower(F.substring("declared", 1, 2)).alias("declared"),
+    names = F.array(*[F.lit(v) for v in model.languages], F.lit(None).cast("string"))
+    declared = F.lower("declared")
+    rows = rows.select("id", "text", F.when(declared.isin(model.languages), declared).otherwise(F.substring(declared, 1, 2)).alias("declared"),
                        F.coalesce("host", F.lit("")).alias("host"), F.coalesce("suffix", F.lit("")).alias("suffix"))
     rows = text_evidence(rows, model)
-    known = F.coalesce(F.col("declared").isin(model.languages), F.lit(False))
-    wrong = (1 - DECLARED_RIGHT) / n
-    logs = [F.coalesce(F.col("evidence")[k], F.lit(0.0)) + F.when(known, F.when(
-        F.col("declared") == (model.languages + [""])[k], float(np.log(DECLARED_RIGHT))).otherwise(float(np.log(wrong)))).otherwise(0.0)
-        for k in range(n + 1)]
-    rows = rows.select("id", "host", "suffix", "evidence", *[v.alias(f"l{k}") for k, v in enumerate(logs)])
-    rows = stored(rows.select("*", *[p.alias(f"p{k}") for k, p in enumerate(softmax([F.col(f"l{k}") for k in range(n + 1)]))]))
+    wrong = float(np.log((1 - DECLARED_RIGHT) / n))
+    at = F.coalesce(F.array_position(names, F.col("declared")), F.lit(0)) - 1
+    text = F.coalesce("evidence", F.array_repeat(F.lit(0.0), n + 1))
+    logs = F.when(at < 0, text).otherwise(let(at, lambda right: F.transform(
+        text, lambda v, k: v + F.when(k == right, float(np.log(DECLARED_RIGHT))).otherwise(wrong))))
+    rows = rows.select("id", "host", "suffix", "evidence", logs.alias("l"))
+    rows = stored(rows.select("*", softmax(F.col("l")).alias("p")))
 
     def sums(df: DataFrame, keys: list[str], source: str, name: str) -> DataFrame:
-        return df.groupBy(*keys).agg(*[F.sum(f"{source}{k}").alias(f"{name}{k}") for k in range(n + 1)])
+        return df.groupBy(*keys).agg(F.array(*[F.sum(F.get(source, F.lit(k))) for k in range(n + 1)]).alias(name))
 
     hosts = sums(rows, ["host", "suffix"], "p", "h")
     suffixes = stored(sums(hosts, ["suffix"], "h", "s"))
-    whole = sums(suffixes, [], "s", "g").first()
-    total = sum(v or 0 for v in whole)
-    overall = [((whole[k] or 0) + 1) / (total + n + 1) for k in range(n + 1)]
+    whole = [v or 0 for v in sums(suffixes, [], "s", "g").first().g]
+    overall = F.array(*[F.lit(float((v + 1) / (sum(whole) + n + 1))) for v in whole])
     hosts = hosts.join(suffixes, "suffix").withColumn("host", F.concat_ws("\n", "host", "suffix")).drop("suffix")
     rows = look_up(rows.withColumn("host", F.concat_ws("\n", "host", "suffix")), hosts, "host", "id")
 
-    def prior(level: str, above: list[Column]) -> list[Column]:
+    def prior(level: str, above: Column) -> Column:
         """Shares among the other pages of one level, smoothed by those ``above``."""
-        others = [F.greatest(F.col(f"{level}{k}") - F.col(f"p{k}"), F.lit(0.0)) for k in range(n + 1)]
-        return [(o + SMOOTHING * a) / (reduce(Column.__add__, others) + SMOOTHING) for o, a in zip(others, above)]
+        others = F.zip_with(level, "p", lambda all_pages, own: F.greatest(all_pages - own, F.lit(0.0)))
+        return let(others, lambda o: let(total(o) + SMOOTHING, lambda size: F.zip_with(o, above, lambda v, a: (v + SMOOTHING * a) / size)))
 
-    by_suffix = prior("s", [F.lit(float(v)) for v in overall])
-    rows = rows.select("*", *[p.alias(f"a{k}") for k, p in enumerate(by_suffix)])
-    rows = rows.select("*", *[p.alias(f"b{k}") for k, p in enumerate(prior("h", [F.col(f"a{k}") for k in range(n + 1)]))])
-    fused = softmax([F.col(f"l{k}") + F.log(f"b{k}") for k in range(n + 1)])
-    names = F.array(*[F.lit(v) for v in model.languages], F.lit(None).cast("string"))
-    rows = rows.select("id", "evidence", F.array(*fused).alias("fused"))
+    fused = softmax(F.zip_with("l", prior("h", prior("s", overall)), lambda v, share: v + F.log(share)))
+    rows = rows.select("id", "evidence", fused.alias("fused"))
 
     def likeliest(scores: Column) -> Column:
         return F.when(F.col("evidence").isNotNull(), F.get(names, F.array_position(scores, F.array_max(scores)).cast("int") - 1))

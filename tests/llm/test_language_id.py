@@ -29,6 +29,19 @@ def test_evidence(spark):
     assert language_id.identify(pages.limit(0), model).count() == 0
 
 
+def test_every_label_has_a_model(spark):
+    rnd = random.Random(3)
+    letters = {f"l{chr(97 + k // 26)}{chr(97 + k % 26)}": [chr(0x4E00 + 40 * k + i) for i in range(20)] for k in range(60)}
+    write = lambda lang: " ".join("".join(rnd.choices(letters[lang], k=3)) for _ in range(30))
+    rare = "lch"
+    rows = [(write(lang), lang) for lang in letters for _ in range(2 if lang == rare else 20)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), sample=60, least=5)
+    assert model.languages == sorted(letters)
+    pages = spark.createDataFrame([(lang, write(lang)) for lang in letters], "id string, text string")
+    found = language_id.identify(pages.selectExpr("*", "null AS declared", "null AS host", "null AS suffix"), model).collect()
+    assert all(r.lang == r.id for r in found) and len(found) == len(letters)
+
+
 def test_page_evidence(spark):
     html = "<!DOCTYPE html><html class=x lang='pt-BR'><script>var a='<p>no</p>';</script><!-- no --><p>Yes</p>"
     pages = spark.createDataFrame([(1, "HTTPS://u:p@Www.Ex.co.UK:80/a?b", html), (2, None, None)], "page_id long, url string, html string")
