@@ -2,16 +2,17 @@
 
 A text is its words, each ended by a space, and one more space at the end. The
 eight bits of a byte are predicted one after another. For every bit, each
-context of one to ``DEPTH`` bytes before it (within the word, whose beginning
-is known) has a Krichevsky-Trofimov estimate; weights that follow from how well
-each context would have coded the training texts mix them.
+context of none to ``DEPTH`` bytes before it, across words, has a
+Krichevsky-Trofimov estimate; weights that follow from how well each context
+would have coded the training texts mix them.
 
 Texts of different kinds, such as languages, have trees of their own. A text's
 probability is that under the mixture of all kinds, whatever its own label.
 
-Equal words get equal scores, so training and scoring work on distinct words.
-The model grows with the texts: it lives in tables and is never sent whole to a
-task. Only a bounded list of the most frequent words is, to save most lookups.
+Training and scoring work on distinct events, which are a context and the byte
+that follows it. The model grows with the texts: it lives in tables and is never
+sent whole to a task. Only a bounded list of the most frequent events and words
+is, to save most lookups.
 """
 
 from __future__ import annotations
@@ -19,20 +20,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import read, stored
-from claimlens.llm.jaccard import blocks_of
+from claimlens.llm.common import parts, read, stored
 
 #: Longest context in bytes; with the byte that follows it fits into 64 bits.
 DEPTH = 6
 #: Words whose scores every task gets; all others are looked up in a join.
 FREQUENT = 131_072
+#: Events whose scores every task gets, about.
+FREQUENT_EVENTS = 1 << 21
+#: Bytes of text whose events are made at once.
+STEP = 1 << 21
+#: Different events that a task counts before it passes them on.
+HELD = 1 << 20
 #: Kinds of text with trees of their own; rarer labels share the last one.
 KINDS = 6
 
@@ -44,7 +49,7 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     while (low := x < 8).any():
         shift[low] += np.log(x[low])
         x[low] += 1
-    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x ** 3) + 1 / (1260 * x ** 5) - shift
+    return (x - 0.5) * np.log(x) - x + 0.5 * np.log(2 * np.pi) + 1 / (12 * x) - 1 / (360 * x ** 3) + 1 / (1260 * x ** 5) - 1 / (1680 * x ** 7) - shift
 
 
 def kt_log(n0: np.ndarray, n1: np.ndarray) -> np.ndarray:
@@ -52,54 +57,165 @@ def kt_log(n0: np.ndarray, n1: np.ndarray) -> np.ndarray:
     return log_gamma(n0 + 0.5) + log_gamma(n1 + 0.5) - log_gamma(n0 + n1 + 1) - np.log(np.pi)
 
 
-def byte_events(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """What each word is made of: (context, next byte) as 64-bit integers, and each event's word number.
+def byte_events(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """What the texts are made of: (context, next byte) as 64-bit integers, and where each text's begin.
 
-    A context has its latest byte lowest, the space before the word included and zeros beyond it.
+    A context has its latest byte lowest. A text begins behind a space, with zeros beyond it.
     """
-    data = np.frombuffer(b" " + b" ".join(words) + b" ", np.uint8)
-    space = np.flatnonzero(data == 32)
-    lengths = np.diff(space)
-    word = np.repeat(np.arange(len(words)), lengths)
-    place = np.arange(len(data) - 1) - np.repeat(space[:-1], lengths)
-    events = data[1:].astype(np.int64)
-    for back in range(DEPTH):
-        inside = np.flatnonzero(place >= back)
-        events[inside] |= data[inside - back].astype(np.int64) << (8 * (back + 1))
-    return events, word
+    texts = [b" ".join([b"", *text.lower().split(), b"", b""]) for text in texts]
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    begins = np.append(0, np.cumsum(list(map(len, texts)), dtype=np.int64))[:-1]
+    events = data.astype(np.int64)
+    for back in range(1, DEPTH + 1):
+        events[back:] |= data[:-back].astype(np.int64) << (8 * back)
+    for place in range(1, DEPTH):
+        at = begins + place
+        at = at[at < np.append(begins[1:], len(data))]
+        events[at] &= (1 << 8 * (place + 1)) - 1
+    return np.delete(events, begins), begins - np.arange(len(begins))
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit integers, compressed with equal bytes of sorted ones side by side."""
+    raw = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    raw = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+class Tally:
+    """Counts of 64-bit integers that come in parts."""
+
+    def __init__(self):
+        self.parts, self.held, self.distinct = [], 0, 0
+
+    def add(self, values: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((values, counts))
+        self.held += len(values)
+        if self.held > 1.5 * self.distinct + STEP // 2:
+            self.result()
+
+    def result(self) -> tuple[np.ndarray, np.ndarray]:
+        """All different values in order, and their counts."""
+        if len(self.parts) > 1:
+            values, counts = (np.concatenate(c) for c in zip(*self.parts))
+            self.parts = []  # frees their memory before sorting
+            order = np.argsort(values)
+            values, counts = values[order], counts[order]
+            first = np.flatnonzero(np.append(True, values[1:] != values[:-1]))
+            self.parts = [(values[first], np.add.reduceat(counts, first))]
+        self.held = self.distinct = len(self.parts[0][0])
+        return self.parts[0]
+
+
+def shallow_shares(zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How contexts of no and one byte take part in each prediction: their own part, and the share left to longer ones.
+
+    Everything is indexed by kind, byte and the bits before the next one.
+    """
+    own_part, left = np.zeros(zeros.shape), np.ones(zeros.shape)
+    for depth in (1, 0):
+        if depth == 0:
+            zeros, ones, weighted = (v.sum(1, keepdims=True) for v in (zeros, ones, weighted))
+        own = kt_log(zeros, ones) + np.log(0.5)
+        weighted = np.logaddexp(own, weighted + np.log(0.5))
+        stays = np.exp(own - weighted)
+        own_part, left = stays * (ones + 0.5) / (zeros + ones + 1) + (1 - stays) * own_part, (1 - stays) * left
+    return own_part, left
 
 
-def event_scores(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Natural log-probabilities of every event, one column per column of ``counts``.
+class Trees:
+    """Context trees from two bytes on, one per column of ``counts``.
 
-    Each column has context trees of its own, made of all events and their counts there.
-    Contexts that share their latest byte must come together; others don't matter.
+    Contexts that share their latest two bytes must come together; others don't matter.
     """
-    following, context = events & 255, events >> 8
-    levels = np.arange(8)
-    prefix = (1 << levels) | (following[:, None] >> (8 - levels))
-    bit = (following[:, None] >> (7 - levels)) & 1
-    node, leaf = np.unique((context[:, None] << 8 | prefix).ravel(), return_inverse=True)
-    out = np.zeros(counts.shape)
-    steps, shorter = [], node
-    for depth in reversed(range(1, DEPTH)):
-        shorter, parent = np.unique((shorter >> 8 & ((1 << 8 * depth) - 1)) << 8 | shorter & 255, return_inverse=True)
-        steps.append((parent, len(shorter)))
-    for kind in range(counts.shape[1]):
-        weight = np.repeat(counts[:, kind].astype(np.float64), 8)
-        ones = np.bincount(leaf, weight * bit.ravel(), len(node))
-        zeros = np.bincount(leaf, weight, len(node)) - ones
+
+    def __init__(self, events: np.ndarray, counts: np.ndarray):
+        following, context = events & 255, events >> 8
+        levels = np.arange(8)
+        prefix = (1 << levels) | (following[:, None] >> (8 - levels))
+        self.bit = ((following[:, None] >> (7 - levels)) & 1).ravel()
+        self.counts = counts
+        self.node, self.leaf = np.unique((context[:, None] << 8 | prefix).ravel(), return_inverse=True)
+        self.steps, shorter = [], self.node
+        for depth in reversed(range(2, DEPTH)):
+            shorter, parent = np.unique((shorter >> 8 & ((1 << 8 * depth) - 1)) << 8 | shorter & 255, return_inverse=True)
+            self.steps.append((parent, len(shorter)))
+        self.top = shorter & 0xFFFF  # the latest byte and the bits before the next one
+
+    def weigh(self, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Zeros, ones and logarithms of weighted probabilities of the two-byte contexts; each node's place among them and chance of a one."""
+        weight = np.repeat(self.counts[:, kind].astype(np.float64), 8)
+        ones = np.bincount(self.leaf, weight * self.bit, len(self.node))
+        zeros = np.bincount(self.leaf, weight, len(self.node)) - ones
         weighted = kt_log(zeros, ones)
         one = (ones + 0.5) / (zeros + ones + 1)
-        at = np.arange(len(node))
-        for parent, size in steps:
+        at = np.arange(len(self.node))
+        for parent, size in self.steps:
             ones, zeros = (np.bincount(parent, n, size) for n in (ones, zeros))
             own = kt_log(zeros, ones) + np.log(0.5)
             weighted = np.logaddexp(own, np.bincount(parent, weighted, size) + np.log(0.5))
             at, stays = parent[at], np.exp(own - weighted)
             one = stays[at] * ((ones + 0.5) / (zeros + ones + 1))[at] + (1 - stays[at]) * one
-        out[:, kind] = np.log(np.where(bit.ravel() == 1, one[leaf], 1 - one[leaf])).reshape(-1, 8).sum(1)
-    return out
+        return zeros, ones, weighted, at, one
+
+    def sums(self) -> np.ndarray:
+        """Zeros, ones and weighted logarithms that each one-byte context gets, by kind, byte and bits."""
+        return np.stack([[np.bincount(self.top, v, 1 << 16) for v in self.weigh(k)[:3]]
+                         for k in range(self.counts.shape[1])], 1).reshape(3, -1, 256, 256)
+
+    def scores(self, own_part: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Natural log-probabilities of every event, one column per kind."""
+        out = np.zeros(self.counts.shape)
+        for kind in range(out.shape[1]):
+            *_, at, one = self.weigh(kind)
+            top = self.top[at]
+            one = own_part[kind].ravel()[top] + left[kind].ravel()[top] * one
+            out[:, kind] = np.log(np.where(self.bit == 1, one[self.leaf], 1 - one[self.leaf])).reshape(-1, 8).sum(1)
+        return out
+
+
+def event_scores(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Natural log-probabilities of every event from all events and their counts, one column per column of ``counts``."""
+    trees = Trees(events, counts)
+    return trees.scores(*shallow_shares(*trees.sums()))
+
+
+class Places:
+    """Finds integers in an array, by hash tables that each hold what found no room in those before."""
+
+    def __init__(self, values: np.ndarray):
+        self.values, self.tables = np.append(values, -1), []
+        rest = np.arange(len(values))
+        while len(rest):
+            bits = max(4, int(len(rest) * 4 - 1).bit_length())
+            table = np.full(1 << bits, len(values), np.int32)
+            slots = self.slots(values[rest], bits)
+            table[slots] = rest
+            self.tables.append((bits, table))
+            rest = rest[table[slots] != rest]
+
+    def slots(self, values: np.ndarray, bits: int) -> np.ndarray:
+        mixed = (values.view(np.uint64) ^ np.uint64(bits)) * np.uint64(0x9E3779B97F4A7C15)
+        return ((mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - bits)).view(np.int64)
+
+    def find(self, values: np.ndarray) -> np.ndarray:
+        """The place of each value, or the array's length."""
+        out = np.full(len(values), len(self.values) - 1, np.int32)
+        rest = None
+        for bits, table in self.tables:
+            asked = values if rest is None else values[rest]
+            at = table[self.slots(asked, bits)]
+            hit = self.values[at] == asked
+            if rest is None:
+                out, rest = np.where(hit, at, out), np.flatnonzero(~hit)
+            else:
+                out[rest[hit]] = at[hit]
+                rest = rest[~hit]
+        return out
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -114,73 +230,125 @@ def columns(name: str, kinds: int, sql_type: str = "") -> list[str]:
     return [f"{name}{k}{sql_type}" for k in range(kinds)]
 
 
-def count_words(texts: DataFrame, kinds: int) -> DataFrame:
-    """``word, n0, n1, ...``: counts in the rows of each ``kind``; words of rows without one only have 0.
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word, n``: counts in the rows that have a ``kind``; words of other rows only have 0.
 
     The end of a text is the empty word.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches, "text", 4 * STEP):
             words, row = split_words(batch.column("text"))
-            kind = batch.column("kind").fill_null(-1).to_numpy()
+            learn = batch.column("kind").is_valid().to_numpy(zero_copy_only=False)
             found = words.dictionary_encode()
-            at = found.indices.to_numpy()
-            out = {"word": pa.concat_arrays([found.dictionary.cast(pa.binary()), pa.array([b""], pa.binary())])}
-            for k, name in enumerate(columns("n", kinds)):
-                n = np.bincount(at, kind[row] == k, len(found.dictionary))
-                out[name] = np.append(n, (kind == k).sum()).astype(np.int64)
-            yield pa.RecordBatch.from_pydict(out)
+            n = np.bincount(found.indices.to_numpy(), learn[row], len(found.dictionary))
+            yield pa.RecordBatch.from_pydict({"word": pa.concat_arrays([found.dictionary.cast(pa.binary()), pa.array([b""], pa.binary())]),
+                                              "n": np.append(n, learn.sum()).astype(np.int64)})
 
-    counted = texts.select("text", "kind").mapInArrow(count, ", ".join(["word binary", *columns("n", kinds, " bigint")]))
-    return counted.groupBy("word").agg(*[F.sum(n).alias(n) for n in columns("n", kinds)])
+    return texts.select("text", "kind").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_words(counts: DataFrame, kinds: int) -> DataFrame:
-    """``word, n, l0, l1, ...``: each word's whole count and its natural log-probability in each kind of text."""
-    ns, ls = columns("n", kinds), columns("l", kinds)
-    n_types, l_types = columns("n", kinds, " bigint"), columns("l", kinds, " double")
+def count_events(texts: DataFrame, kinds: int) -> DataFrame:
+    """``context, events, counts``: one row per latest two bytes of a context, with all events behind them.
+
+    ``events`` are packed 64-bit integers with the text's kind in the highest byte;
+    rows that the model doesn't learn from count as kind ``kinds``.
+    """
+    def row(context: int, events: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"context": pa.array([context], pa.int32()), "events": pa.array([packed(events)], pa.binary()),
+                                           "counts": pa.array([packed(counts)], pa.binary())})
+
+    def by_context(tally: Tally) -> Iterator[pa.RecordBatch]:
+        events, counts = tally.result()
+        context = (events >> 8 & 0xFFFF).astype(np.uint16)
+        order = np.argsort(context, kind="stable")
+        events, counts, context = events[order], counts[order], context[order]
+        bounds = np.append(np.flatnonzero(np.append(True, context[1:] != context[:-1])), len(events)).tolist()
+        for low in range(0, len(bounds) - 1, 256):
+            pairs = list(zip(bounds[low:low + 256], bounds[low + 1:low + 257]))
+            yield pa.RecordBatch.from_pydict({
+                "context": pa.array([int(context[a]) for a, _ in pairs], pa.int32()),
+                "events": pa.array([packed(events[a:b]) for a, b in pairs], pa.binary()),
+                "counts": pa.array([packed(counts[a:b]) for a, b in pairs], pa.binary())})
 
-    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = TaskContext.get().partitionId() << 33
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Tally()
+        for batch in parts(batches, "text", STEP):
+            events, begins = byte_events(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist())
+            kind = batch.column("kind").fill_null(kinds).to_numpy()
+            events |= np.repeat(kind, np.diff(np.append(begins, len(events)))) << 56
+            tally.add(*np.unique(events, return_counts=True))
+            if tally.distinct > HELD:
+                yield from by_context(tally)
+                tally = Tally()
+        if tally.parts:
+            yield from by_context(tally)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        context, tally = None, Tally()
+        for batch in batches:
+            for i, at in enumerate(batch.column("context").to_pylist()):
+                if at != context and tally.parts:
+                    yield row(context, *tally.result())
+                    tally = Tally()
+                context = at
+                tally.add(*(unpacked(batch.column(c)[i].as_py()) for c in ("events", "counts")))
+        if tally.parts:
+            yield row(context, *tally.result())
+
+    schema = "context int, events binary, counts binary"
+    counted = texts.select("text", "kind").mapInArrow(count, schema)
+    return counted.repartition("context").sortWithinPartitions("context").mapInArrow(merge, schema)
+
+
+def score_events(counted: DataFrame, kinds: int) -> DataFrame:
+    """``event, n, l0, l1, ...``: each event's whole count and its natural log-probability in each kind of text."""
+    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Trees]]:
         for batch in batches:
-            for low in range(0, len(batch), 65_536):
-                part = batch.slice(low, 65_536)
-                yield part.append_column("block", pa.array(np.full(len(part), block), pa.int64()))
-                block += 1
-
-    def events(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in blocks_of(batches):
-            found, word = byte_events(rows["word"].tolist())
-            event, at = np.unique(found, return_inverse=True)
-            n = {c: np.bincount(at, rows[c].to_numpy()[word], len(event)).astype(np.int64) for c in ns}
-            yield pd.DataFrame({"block": rows["block"].iloc[0], "event": event, **n})
-
-    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held:
-            event, *n = (np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("event", *ns))
-            yield pa.RecordBatch.from_pydict({"event": event, **dict(zip(ls, event_scores(event, np.stack(n, 1)).T))})
-
-    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in blocks_of(batches):
-            words, known = rows[rows["word"].notna()], rows[rows["word"].isna()].sort_values("event")
-            found, word = byte_events(words["word"].tolist())
-            at = np.searchsorted(known["event"].to_numpy(), found)
-            yield pd.DataFrame({"word": words["word"], "n": words["n"].astype(np.int64)}
-                               | {c: np.bincount(word, known[c].to_numpy()[at], len(words)) for c in ls})
-
-    words = stored(counts.mapInArrow(numbered, ", ".join(["word binary", *n_types, "block bigint"])))
-    asked = stored(words.mapInPandas(events, ", ".join(["block bigint, event bigint", *n_types])))
-    model = (asked.groupBy("event").agg(*[F.sum(n).alias(n) for n in ns]).repartition(F.expr("shiftright(event, 8) & 255"))
-             .mapInArrow(trees, ", ".join(["event bigint", *l_types])))
-    answers = (asked.select("block", "event").join(model, "event")
-               .select("block", F.lit(None).cast("binary").alias("word"), F.lit(None).cast("bigint").alias("n"), "event", *ls))
-    rows = words.select("block", "word", F.expr(" + ".join(ns)).alias("n"), F.lit(None).cast("bigint").alias("event"),
-                        *[F.lit(None).cast("double").alias(c) for c in ls]).unionByName(answers)
-    return rows.repartition("block").sortWithinPartitions("block").mapInPandas(sums, ", ".join(["word binary, n bigint", *l_types]))
-
-
-def score_texts(texts: DataFrame, frequent: int = FREQUENT) -> DataFrame:
+            for events, counts in zip(batch.column("events"), batch.column("counts")):
+                events, n = (unpacked(v.as_py()) for v in (events, counts))
+                event, at = np.unique(events & ((1 << 56) - 1), return_inverse=True)
+                table = np.zeros((len(event), kinds + 1), np.int64)
+                table[at, events >> 56] = n
+                yield event, table.sum(1), Trees(event, table[:, :kinds])
+
+    def shallow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, kinds, 256, 256))
+        for _, _, found in trees(batches):
+            sums += found.sums()
+        sums = sums.reshape(3, -1)
+        at = np.flatnonzero(sums[0] + sums[1])
+        yield pa.RecordBatch.from_pydict({"node": at, "zeros": sums[0, at], "ones": sums[1, at], "weighted": sums[2, at]})
+
+    sums = np.zeros((3, kinds * 256 * 256))
+    names = ("zeros", "ones", "weighted")
+    # At most one row per kind, byte and bits before the next one.
+    found = (counted.mapInArrow(shallow, "node bigint, zeros double, ones double, weighted double")
+             .groupBy("node").agg(*[F.sum(c).alias(c) for c in names]).toArrow())
+    for k, name in enumerate(names):
+        sums[k, found.column("node").to_numpy()] = found.column(name).to_numpy()
+    shares = counted.sparkSession.sparkContext.broadcast(shallow_shares(*sums.reshape(3, kinds, 256, 256)))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for event, n, found in trees(batches):
+            logs = found.scores(*shares.value).astype(np.float32)
+            yield pa.RecordBatch.from_pydict({"event": event, "n": n} | dict(zip(columns("l", kinds), logs.T.copy())))
+
+    return counted.mapInArrow(score, ", ".join(["event bigint, n bigint", *columns("l", kinds, " float")]))
+
+
+def most_frequent(events: DataFrame, size: int) -> pa.Table:
+    """About the ``size`` events with the highest counts: all from some count on."""
+    sizes = events.groupBy(F.floor(F.log2("n") * 8).alias("step")).count().orderBy(F.desc("step")).collect()
+    lowest, total = float("inf"), 0
+    for r in sizes:
+        total += r["count"]
+        if total > size:
+            break
+        lowest = r.step
+    return events.where(F.floor(F.log2("n") * 8) >= F.lit(lowest)).drop("n").toArrow()
+
+
+def score_texts(texts: DataFrame, frequent: int = FREQUENT, frequent_events: int = FREQUENT_EVENTS) -> DataFrame:
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for ``doc_id, text, learn, label``.
 
     The model learns from the rows with ``learn`` (null: no) and scores all;
@@ -201,51 +369,58 @@ def score_texts(texts: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     share = [np.log((learned.get(k, 0) + 0.5) / (sum(learned.values()) + 0.5 * kinds)) for k in range(kinds)]
 
     ls = columns("l", kinds)
-    words = stored(score_words(count_words(texts, kinds), kinds))
+    words, events = stored(count_words(texts)), stored(score_events(stored(count_events(texts, kinds)), kinds))
     total, distinct = words.where("n > 0").agg(F.sum("n"), F.count("n")).first()
     total = total or 0
-    top = words.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    known = texts.sparkSession.sparkContext.broadcast(tuple(pa.concat_arrays(top.column(c).chunks) if len(top) else
-                                                            pa.array([], top.schema.field(c).type) for c in ("word", "n", *ls)))
-    schema = ", ".join(["row bigint, doc_id bigint, tokens bigint, word binary, known bigint, counts double, bytes bigint", *columns("l", kinds, " double")])
+    top = words.where("word <> X''").orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    top_events = most_frequent(events, frequent_events)
+    ends = sum(learned.values())
+    known = texts.sparkSession.sparkContext.broadcast((
+        pa.array(top.column("word").to_pylist(), pa.large_binary()), top.column("n").to_numpy(),
+        top_events.column("event").to_numpy(), np.stack([np.append(top_events.column(c).to_numpy(), np.float32(0)) for c in ls], 1)))
+    schema = ", ".join(["row bigint, doc_id bigint, tokens bigint, word binary, event bigint, known bigint, counts double, bytes bigint",
+                        *columns("l", kinds, " double")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per text with what the frequent words add up to, and one for each other word in it."""
-        word, n, *logs = known.value
-        word, n, logs = word.cast(pa.large_binary()), n.to_numpy(), [v.to_numpy() for v in logs]
-        end = pc.index(word, pa.scalar(b"", pa.large_binary())).as_py()
+        """One row per text with what its frequent words and events add up to, and one for each other word or event in it."""
+        word, n, event, logs = known.value
+        places = Places(event)
         key = TaskContext.get().partitionId() << 33
-        for batch in batches:
+        for batch in parts(batches, "text", STEP):
             found, row = split_words(batch.column("text"))
             at = pc.index_in(found, value_set=word)
             rare = at.is_null().to_numpy(zero_copy_only=False)
             at, text = at.fill_null(0).to_numpy()[~rare], row[~rare]
             size = len(batch)
             keys = key + np.arange(size)
-
-            def sums(values: np.ndarray) -> np.ndarray:
-                """Over the frequent words of each text and its end, which is always frequent."""
-                return np.bincount(text, values[at], size) + values[end]
-
+            events, begins = byte_events(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist())
+            place = places.find(events)
+            sums = np.stack([np.add.reduceat(logs[:, k][place], begins, dtype=np.float64) for k in range(kinds)])
             yield pa.RecordBatch.from_pydict({
                 "row": keys, "doc_id": batch.column("doc_id"), "tokens": np.bincount(row, minlength=size) + 1,
-                # A name with a space is no word, so this row finds no match and lies anywhere.
-                "word": pa.array([b" %d" % k for k in keys.tolist()], pa.binary()),
-                "known": sums((n > 0).astype(float)).astype(np.int64), "counts": sums(np.log10(n + 1.0)),
-                "bytes": pc.binary_length(batch.column("text").fill_null("")).cast(pa.int64())} | {c: sums(v) for c, v in zip(ls, logs)})
-            others = found.filter(pa.array(rare)).cast(pa.binary())
-            whole, real = pa.nulls(len(others), pa.int64()), pa.nulls(len(others), pa.float64())
-            yield pa.RecordBatch.from_pydict({"row": keys[row[rare]], "doc_id": whole, "tokens": whole, "word": others, "known": whole,
-                                              "counts": real, "bytes": whole} | {c: real for c in ls})
+                "word": pa.nulls(size, pa.binary()), "event": pa.nulls(size, pa.int64()),
+                "known": np.bincount(text, n[at] > 0, size).astype(np.int64) + (ends > 0),
+                "counts": np.bincount(text, np.log10(n[at] + 1.0), size) + np.log10(ends + 1.0),
+                "bytes": pc.binary_length(batch.column("text").fill_null("")).cast(pa.int64())} | dict(zip(ls, sums)))
+            others = np.flatnonzero(place == len(event))
+            for rows, column, values in ((row[rare], "word", found.filter(pa.array(rare)).cast(pa.binary())),
+                                         (np.searchsorted(begins, others, "right") - 1, "event", pa.array(events[others]))):
+                yield pa.RecordBatch.from_pydict({f.name: pa.nulls(len(rows), f.type) for f in fields} | {"row": keys[rows], column: values})
             key += size
 
-    parts = texts.mapInArrow(score, schema)
-    rest = words.select("word", "n", *[F.col(c).alias(f"word_{c}") for c in ls])
-    sums = parts.join(rest, "word", "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("tokens").alias("n_tokens"),
-        F.sum(F.coalesce("known", (F.col("n") > 0).cast("bigint"))).alias("n_known"),
-        F.sum(F.coalesce("counts", F.log10(F.col("n") + 1.0))).alias("counts"), F.max("bytes").alias("bytes"),
-        *[(F.sum(F.coalesce(c, f"word_{c}")) + F.lit(float(share[k]))).alias(c) for k, c in enumerate(ls)])
+    types = {"binary": pa.binary(), "bigint": pa.int64(), "double": pa.float64()}
+    fields = [pa.field(name, types[kind]) for name, kind in (c.split() for c in schema.split(", "))]
+    # Every text is read once here, so that its rows agree on their number.
+    found = stored(texts.mapInArrow(score, schema))
+    none = {c: F.lit(0.0).alias(c) for c in ls}
+    sums = found.where("word IS NULL AND event IS NULL").unionByName(
+        found.where("word IS NOT NULL").select("row", "word").join(words, "word").select(
+            "row", (F.col("n") > 0).cast("bigint").alias("known"), F.log10(F.col("n") + 1.0).alias("counts"), *none.values()), True).unionByName(
+        found.where("event IS NOT NULL").select("row", "event").join(events, "event").select("row", *[F.col(c).cast("double").alias(c) for c in ls]), True)
+    sums = sums.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
+        F.sum("counts").alias("counts"), F.max("bytes").alias("bytes"),
+        *[(F.sum(c) + F.lit(float(share[k]))).alias(c) for k, c in enumerate(ls)])
     best = F.greatest(*ls, ls[0])
     log = best + F.log(sum((F.exp(F.col(c) - best) for c in ls), F.lit(0.0)))
     sums = sums.select("*", log.alias("log"))

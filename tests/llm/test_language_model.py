@@ -10,7 +10,7 @@ from claimlens.llm import language_model as lm
 from tests.llm.rows import ODD, lower, odd
 
 
-def coded(contexts, depth=1):
+def coded(contexts, depth=0):
     """Weighted probability of the bits seen behind ``contexts``, straight from the definition."""
     n0, n1 = (sum(bit == b for _, bit in contexts) for b in (0, 1))
     own, a, b = 1.0, 0, 0
@@ -26,10 +26,8 @@ def coded(contexts, depth=1):
 
 
 def test_next_bits_follow_the_definition():
-    words = Counter({b"abab": 2, b"ba": 1, b"abb": 1, b"": 2})
-    events, word = lm.byte_events(list(words))
-    unique, at = np.unique(events, return_inverse=True)
-    counts = np.bincount(at, np.array(list(words.values()))[word]).astype(int)
+    events, _ = lm.byte_events([b"abab ba", b"ba abb", b""])
+    unique, counts = np.unique(events, return_counts=True)
     got = dict(zip(unique.tolist(), lm.event_scores(unique, counts[:, None])[:, 0]))
     as_context = lambda event: tuple(event >> 8 * d & 255 for d in range(1, lm.DEPTH + 1))
     for event, score in got.items():
@@ -37,12 +35,33 @@ def test_next_bits_follow_the_definition():
         for level in range(8):
             bits = lambda e: (e & 255) >> 7 - level
             same = [(as_context(e), bits(e) & 1) for e, n in zip(unique.tolist(), counts) for _ in range(n)
-                    if bits(e) >> 1 == bits(event) >> 1 and as_context(e)[0] == as_context(event)[0]]
+                    if bits(e) >> 1 == bits(event) >> 1]
             new = (as_context(event), bits(event) & 1)
             want += math.log(coded([*same, new]) / coded(same))
         assert abs(score - want) < 1e-9
 
 
+def test_contexts_run_across_words():
+    texts = [b"Ab  c", b"", b"xyz uvw"]
+    events, begins = lm.byte_events(texts)
+    want = []
+    for text in (b" ab c  ", b"  ", b" xyz uvw  "):
+        for i in range(1, len(text)):
+            want.append(int.from_bytes(text[max(0, i - lm.DEPTH):i + 1], "big"))
+    assert events.tolist() == want and begins.tolist() == [0, 6, 7]
+
+
+def test_words_are_told_by_the_words_before_them(spark):
+    rnd = random.Random(2)
+    pairs = {"red": "fox", "old": "cat", "big": "dog", "shy": "owl"}
+    rows = [(i, " ".join(f"{a} {pairs[a]}" for a in rnd.choices([*pairs], k=50))) for i in range(200)]
+    rows += [(1000, "red fox old cat"), (1001, "red cat old fox")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "doc_id < 1000 AS learn", "'x' AS label")
+    whole, few = ({r.doc_id: r.score for r in lm.score_texts(docs, frequent_events=n).collect()} for n in (1000, 20))
+    assert whole[1000] > whole[1001] + 3
+    assert all(abs(whole[i] - few[i]) < 1e-4 for i in whole)
+
+
 def test_all_next_bytes_add_up_to_one():
     context = int.from_bytes(b"\0" + b" ab"[::-1], "little")
     events = np.array([context >> 8 << 8 | b for b in range(256)])
