@@ -6,9 +6,6 @@ context of none to ``DEPTH`` bytes before it, across words, has a
 Krichevsky-Trofimov estimate; weights that follow from how well each context
 would have coded the training texts mix them.
 
-Texts of different kinds, such as languages, have trees of their own. A text's
-probability is that under the mixture of all kinds, whatever its own label.
-
 Training and scoring work on distinct events, which are a context and the byte
 that follows it. The model grows with the texts: it lives in tables and is never
 sent whole to a task. Only a bounded list of the most frequent events and words
@@ -39,8 +36,6 @@ FREQUENT_EVENTS = 1 << 21
 STEP = 1 << 21
 #: Different events that a task counts before it passes them on.
 HELD = 1 << 20
-#: Kinds of text with trees of their own; rarer labels share the last one.
-KINDS = 6
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -79,12 +74,12 @@ def byte_events(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def shallow_shares(zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How contexts of no and one byte take part in each prediction: their own part, and the share left to longer ones.
 
-    Everything is indexed by kind, byte and the bits before the next one.
+    Everything is indexed by byte and the bits before the next one.
     """
     own_part, left = np.zeros(zeros.shape), np.ones(zeros.shape)
     for depth in (1, 0):
         if depth == 0:
-            zeros, ones, weighted = (v.sum(1, keepdims=True) for v in (zeros, ones, weighted))
+            zeros, ones, weighted = (v.sum(0, keepdims=True) for v in (zeros, ones, weighted))
         own = kt_log(zeros, ones) + np.log(0.5)
         weighted = np.logaddexp(own, weighted + np.log(0.5))
         stays = np.exp(own - weighted)
@@ -93,7 +88,7 @@ def shallow_shares(zeros: np.ndarray, ones: np.ndarray, weighted: np.ndarray) ->
 
 
 class Trees:
-    """Context trees from two bytes on, one per column of ``counts``.
+    """Context trees from two bytes on.
 
     Contexts that share their latest two bytes must come together; others don't matter.
     """
@@ -103,50 +98,38 @@ class Trees:
         levels = np.arange(8)
         prefix = (1 << levels) | (following[:, None] >> (8 - levels))
         self.bit = ((following[:, None] >> (7 - levels)) & 1).ravel()
-        self.counts = counts
-        self.node, self.leaf = np.unique((context[:, None] << 8 | prefix).ravel(), return_inverse=True)
-        self.steps, shorter = [], self.node
-        for depth in reversed(range(2, DEPTH)):
-            shorter, parent = np.unique((shorter >> 8 & ((1 << 8 * depth) - 1)) << 8 | shorter & 255, return_inverse=True)
-            self.steps.append((parent, len(shorter)))
-        self.top = shorter & 0xFFFF  # the latest byte and the bits before the next one
-
-    def weigh(self, kind: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Zeros, ones and logarithms of weighted probabilities of the two-byte contexts; each node's place among them and chance of a one."""
-        weight = np.repeat(self.counts[:, kind].astype(np.float64), 8)
-        ones = np.bincount(self.leaf, weight * self.bit, len(self.node))
-        zeros = np.bincount(self.leaf, weight, len(self.node)) - ones
+        node, self.leaf = np.unique((context[:, None] << 8 | prefix).ravel(), return_inverse=True)
+        weight = np.repeat(counts.astype(np.float64), 8)
+        ones = np.bincount(self.leaf, weight * self.bit, len(node))
+        zeros = np.bincount(self.leaf, weight, len(node)) - ones
         weighted = kt_log(zeros, ones)
         one = (ones + 0.5) / (zeros + ones + 1)
-        at = np.arange(len(self.node))
-        for parent, size in self.steps:
-            ones, zeros = (np.bincount(parent, n, size) for n in (ones, zeros))
+        at = np.arange(len(node))
+        for depth in reversed(range(2, DEPTH)):
+            node, parent = np.unique((node >> 8 & ((1 << 8 * depth) - 1)) << 8 | node & 255, return_inverse=True)
+            ones, zeros = (np.bincount(parent, n, len(node)) for n in (ones, zeros))
             own = kt_log(zeros, ones) + np.log(0.5)
-            weighted = np.logaddexp(own, np.bincount(parent, weighted, size) + np.log(0.5))
+            weighted = np.logaddexp(own, np.bincount(parent, weighted, len(node)) + np.log(0.5))
             at, stays = parent[at], np.exp(own - weighted)
             one = stays[at] * ((ones + 0.5) / (zeros + ones + 1))[at] + (1 - stays[at]) * one
-        return zeros, ones, weighted, at, one
-
-    def sums(self) -> np.ndarray:
-        """Zeros, ones and weighted logarithms that each one-byte context gets, by kind, byte and bits."""
-        return np.stack([[np.bincount(self.top, v, 1 << 16) for v in self.weigh(k)[:3]]
-                         for k in range(self.counts.shape[1])], 1).reshape(3, -1, 256, 256)
+        #: Zeros, ones and logarithms of weighted probabilities that each one-byte context gets, by byte and bits.
+        self.top, at_top = np.unique(node & 0xFFFF, return_inverse=True)
+        self.sums = np.stack([np.bincount(at_top, v, len(self.top)) for v in (zeros, ones, weighted)])
+        self.one, self.place = one, at_top[at]
 
     def scores(self, own_part: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """Natural log-probabilities of every event, one column per kind."""
-        out = np.zeros(self.counts.shape)
-        for kind in range(out.shape[1]):
-            *_, at, one = self.weigh(kind)
-            top = self.top[at]
-            one = own_part[kind].ravel()[top] + left[kind].ravel()[top] * one
-            out[:, kind] = np.log(np.where(self.bit == 1, one[self.leaf], 1 - one[self.leaf])).reshape(-1, 8).sum(1)
-        return out
+        """Natural log-probabilities of every event."""
+        own_part, left = (v.ravel()[self.top][self.place] for v in (own_part, left))
+        one = own_part + left * self.one
+        return np.log(np.where(self.bit == 1, one[self.leaf], 1 - one[self.leaf])).reshape(-1, 8).sum(1)
 
 
 def event_scores(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Natural log-probabilities of every event from all events and their counts, one column per column of ``counts``."""
+    """Natural log-probabilities of every event from all events and their counts."""
     trees = Trees(events, counts)
-    return trees.scores(*shallow_shares(*trees.sums()))
+    sums = np.zeros((3, 256 * 256))
+    sums[:, trees.top] = trees.sums
+    return trees.scores(*shallow_shares(*sums.reshape(3, 256, 256)))
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -157,32 +140,27 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(some).cast(pa.large_binary()), row.filter(some).to_numpy()
 
 
-def columns(name: str, kinds: int, sql_type: str = "") -> list[str]:
-    return [f"{name}{k}{sql_type}" for k in range(kinds)]
-
-
 def count_words(texts: DataFrame) -> DataFrame:
-    """``word, n``: counts in the rows that have a ``kind``; words of other rows only have 0.
+    """``word, n``: counts in the rows with ``learn``; words of other rows only have 0.
 
     The end of a text is the empty word.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, "text", 4 * STEP):
             words, row = split_words(batch.column("text"))
-            learn = batch.column("kind").is_valid().to_numpy(zero_copy_only=False)
+            learn = batch.column("learn").to_numpy(zero_copy_only=False)
             found = words.dictionary_encode()
             n = np.bincount(found.indices.to_numpy(), learn[row], len(found.dictionary))
             yield pa.RecordBatch.from_pydict({"word": pa.concat_arrays([found.dictionary.cast(pa.binary()), pa.array([b""], pa.binary())]),
                                               "n": np.append(n, learn.sum()).astype(np.int64)})
 
-    return texts.select("text", "kind").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return texts.select("text", "learn").mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_events(texts: DataFrame, kinds: int) -> DataFrame:
+def count_events(texts: DataFrame) -> DataFrame:
     """``context, events, counts``: one row per latest two bytes of a context, with all events behind them.
 
-    ``events`` are packed 64-bit integers with the text's kind in the highest byte;
-    rows that the model doesn't learn from count as kind ``kinds``.
+    ``events`` are packed 64-bit integers; those only of rows without ``learn`` have the count 0.
     """
     def row(context: int, events: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({"context": pa.array([context], pa.int32()), "events": pa.array([packed(events)], pa.binary()),
@@ -205,9 +183,10 @@ def count_events(texts: DataFrame, kinds: int) -> DataFrame:
         tally = Tally()
         for batch in parts(batches, "text", STEP):
             events, begins = byte_events(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist())
-            kind = batch.column("kind").fill_null(kinds).to_numpy()
-            events |= np.repeat(kind, np.diff(np.append(begins, len(events)))) << 56
-            tally.add(*np.unique(events, return_counts=True))
+            learn = batch.column("learn").to_numpy(zero_copy_only=False)
+            for part, n in ((learn, 1), (~learn, 0)):
+                found, counts = np.unique(events[np.repeat(part, np.diff(np.append(begins, len(events))))], return_counts=True)
+                tally.add(found, n * counts)
             if tally.distinct > HELD:
                 yield from by_context(tally)
                 tally = Tally()
@@ -227,90 +206,74 @@ def count_events(texts: DataFrame, kinds: int) -> DataFrame:
             yield row(context, *tally.result())
 
     schema = "context int, events binary, counts binary"
-    counted = texts.select("text", "kind").mapInArrow(count, schema)
+    counted = texts.select("text", "learn").mapInArrow(count, schema)
     return counted.repartition("context").sortWithinPartitions("context").mapInArrow(merge, schema)
 
 
-def score_events(counted: DataFrame, kinds: int) -> DataFrame:
-    """``event, n, l0, l1, ...``: each event's whole count and its natural log-probability in each kind of text."""
+def score_events(counted: DataFrame) -> DataFrame:
+    """``event, n, log``: each event's count and its natural log-probability."""
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, Trees]]:
         for batch in batches:
             for events, counts in zip(batch.column("events"), batch.column("counts")):
                 events, n = (unpacked(v.as_py()) for v in (events, counts))
-                event, at = np.unique(events & ((1 << 56) - 1), return_inverse=True)
-                table = np.zeros((len(event), kinds + 1), np.int64)
-                table[at, events >> 56] = n
-                yield event, table.sum(1), Trees(event, table[:, :kinds])
+                yield events, n, Trees(events, n)
 
     def shallow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((3, kinds, 256, 256))
+        sums = np.zeros((3, 256 * 256))
         for _, _, found in trees(batches):
-            sums += found.sums()
-        sums = sums.reshape(3, -1)
-        at = np.flatnonzero(sums[0] + sums[1])
+            sums[:, found.top] += found.sums
+        at = np.flatnonzero(sums.any(0))
         yield pa.RecordBatch.from_pydict({"node": at, "zeros": sums[0, at], "ones": sums[1, at], "weighted": sums[2, at]})
 
-    sums = np.zeros((3, kinds * 256 * 256))
+    sums = np.zeros((3, 256 * 256))
     names = ("zeros", "ones", "weighted")
-    # At most one row per kind, byte and bits before the next one.
+    # At most one row per byte and bits before the next one.
     found = (counted.mapInArrow(shallow, "node bigint, zeros double, ones double, weighted double")
              .groupBy("node").agg(*[F.sum(c).alias(c) for c in names]).toArrow())
     for k, name in enumerate(names):
         sums[k, found.column("node").to_numpy()] = found.column(name).to_numpy()
-    shares = counted.sparkSession.sparkContext.broadcast(shallow_shares(*sums.reshape(3, kinds, 256, 256)))
+    shares = counted.sparkSession.sparkContext.broadcast(shallow_shares(*sums.reshape(3, 256, 256)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for event, n, found in trees(batches):
-            logs = found.scores(*shares.value).astype(np.float32)
-            yield pa.RecordBatch.from_pydict({"event": event, "n": n} | dict(zip(columns("l", kinds), logs.T.copy())))
+        for events, n, found in trees(batches):
+            yield pa.RecordBatch.from_pydict({"event": events, "n": n, "log": found.scores(*shares.value).astype(np.float32)})
 
-    return counted.mapInArrow(score, ", ".join(["event bigint, n bigint", *columns("l", kinds, " float")]))
+    return counted.mapInArrow(score, "event bigint, n bigint, log float")
 
 
 def most_frequent(events: DataFrame, size: int) -> pa.Table:
     """About the ``size`` events with the highest counts: all from some count on."""
-    sizes = events.groupBy(F.floor(F.log2("n") * 8).alias("step")).count().orderBy(F.desc("step")).collect()
+    step = F.floor(F.log2(F.col("n") + 1) * 8)
+    sizes = events.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect()
     lowest, total = float("inf"), 0
     for r in sizes:
         total += r["count"]
         if total > size:
             break
         lowest = r.step
-    return events.where(F.floor(F.log2("n") * 8) >= F.lit(lowest)).drop("n").toArrow()
+    return events.where(step >= F.lit(lowest)).drop("n").toArrow()
 
 
 def score_texts(texts: DataFrame, frequent: int = FREQUENT, frequent_events: int = FREQUENT_EVENTS) -> DataFrame:
-    """``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for ``doc_id, text, learn, label``.
+    """``doc_id, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte`` for ``doc_id, text, learn``.
 
-    The model learns from the rows with ``learn`` (null: no) and scores all;
-    ``label`` tells the kind of text that it learns from (null is one kind).
+    The model learns from the rows with ``learn`` (null: no) and scores all.
     Tokens are the words and the end of the text. ``score`` is the model's
     log10-probability of the text, ``base_score`` that of single tokens with one
     added to each count. An empty or null text has one token, its end. Repeated
     rows and null ids stay; an empty table gives an empty result.
     """
-    texts = texts.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"),
-                         F.coalesce("label", F.lit("")).alias("label"))
-    labels = texts.where("learn").groupBy("label").count().orderBy(F.desc("count"), "label").limit(KINDS - 1).collect()
-    names = [r.label for r in labels]
-    kinds = len(names) + 1
-    kind = F.coalesce(*[F.when(F.col("label") == v, k) for k, v in enumerate(names)], F.lit(kinds - 1))
-    texts = texts.select("doc_id", "text", F.when(F.col("learn"), kind).cast("bigint").alias("kind"))
-    learned = dict(texts.where("kind IS NOT NULL").groupBy("kind").count().collect())
-    share = [np.log((learned.get(k, 0) + 0.5) / (sum(learned.values()) + 0.5 * kinds)) for k in range(kinds)]
-
-    ls = columns("l", kinds)
-    words, events = stored(count_words(texts)), stored(score_events(stored(count_events(texts, kinds)), kinds))
+    texts = texts.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.coalesce("learn", F.lit(False)).alias("learn"))
+    ends = texts.where("learn").count()
+    words, events = stored(count_words(texts)), stored(score_events(stored(count_events(texts))))
     total, distinct = words.where("n > 0").agg(F.sum("n"), F.count("n")).first()
     total = total or 0
     top = words.where("word <> X''").orderBy(F.desc("n"), "word").limit(frequent).toArrow()
     top_events = most_frequent(events, frequent_events)
-    ends = sum(learned.values())
     known = texts.sparkSession.sparkContext.broadcast((
         pa.array(top.column("word").to_pylist(), pa.large_binary()), top.column("n").to_numpy(),
-        top_events.column("event").to_numpy(), np.stack([np.append(top_events.column(c).to_numpy(), np.float32(0)) for c in ls], 1)))
-    schema = ", ".join(["row bigint, doc_id bigint, tokens bigint, word binary, event bigint, known bigint, counts double, bytes bigint",
-                        *columns("l", kinds, " double")])
+        top_events.column("event").to_numpy(), np.append(top_events.column("log").to_numpy(), np.float32(0))))
+    schema = "row bigint, doc_id bigint, tokens bigint, word binary, event bigint, known bigint, counts double, bytes bigint, log double"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per text with what its frequent words and events add up to, and one for each other word or event in it."""
@@ -326,13 +289,13 @@ def score_texts(texts: DataFrame, frequent: int = FREQUENT, frequent_events: int
             keys = key + np.arange(size)
             events, begins = byte_events(batch.column("text").cast(pa.binary()).fill_null(b"").to_pylist())
             place = places.find(events)
-            sums = np.stack([np.add.reduceat(logs[:, k][place], begins, dtype=np.float64) for k in range(kinds)])
             yield pa.RecordBatch.from_pydict({
                 "row": keys, "doc_id": batch.column("doc_id"), "tokens": np.bincount(row, minlength=size) + 1,
                 "word": pa.nulls(size, pa.binary()), "event": pa.nulls(size, pa.int64()),
                 "known": np.bincount(text, n[at] > 0, size).astype(np.int64) + (ends > 0),
                 "counts": np.bincount(text, np.log10(n[at] + 1.0), size) + np.log10(ends + 1.0),
-                "bytes": pc.binary_length(batch.column("text").fill_null("")).cast(pa.int64())} | dict(zip(ls, sums)))
+                "bytes": pc.binary_length(batch.column("text").fill_null("")).cast(pa.int64()),
+                "log": np.add.reduceat(logs[place], begins, dtype=np.float64)})
             others = np.flatnonzero(place == len(event))
             for rows, column, values in ((row[rare], "word", found.filter(pa.array(rare)).cast(pa.binary())),
                                          (np.searchsorted(begins, others, "right") - 1, "event", pa.array(events[others]))):
@@ -342,19 +305,14 @@ def score_texts(texts: DataFrame, frequent: int = FREQUENT, frequent_events: int
     types = {"binary": pa.binary(), "bigint": pa.int64(), "double": pa.float64()}
     fields = [pa.field(name, types[kind]) for name, kind in (c.split() for c in schema.split(", "))]
     # Every text is read once here, so that its rows agree on their number.
-    found = stored(texts.mapInArrow(score, schema))
-    none = {c: F.lit(0.0).alias(c) for c in ls}
+    found = stored(texts.select("doc_id", "text").mapInArrow(score, schema))
     sums = found.where("word IS NULL AND event IS NULL").unionByName(
         found.where("word IS NOT NULL").select("row", "word").join(words, "word").select(
-            "row", (F.col("n") > 0).cast("bigint").alias("known"), F.log10(F.col("n") + 1.0).alias("counts"), *none.values()), True).unionByName(
-        found.where("event IS NOT NULL").select("row", "event").join(events, "event").select("row", *[F.col(c).cast("double").alias(c) for c in ls]), True)
+            "row", (F.col("n") > 0).cast("bigint").alias("known"), F.log10(F.col("n") + 1.0).alias("counts")), True).unionByName(
+        found.where("event IS NOT NULL").select("row", "event").join(events, "event").select("row", F.col("log").cast("double").alias("log")), True)
     sums = sums.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
-        F.sum("counts").alias("counts"), F.max("bytes").alias("bytes"),
-        *[(F.sum(c) + F.lit(float(share[k]))).alias(c) for k, c in enumerate(ls)])
-    best = F.greatest(*ls, ls[0])
-    log = best + F.log(sum((F.exp(F.col(c) - best) for c in ls), F.lit(0.0)))
-    sums = sums.select("*", log.alias("log"))
+        F.sum("counts").alias("counts"), F.max("bytes").alias("bytes"), F.sum("log").alias("log"))
     return sums.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("bigint").alias("train_tokens"),
                        (F.col("counts") - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
                        (F.col("log") / float(np.log(10))).alias("score"),
@@ -365,5 +323,5 @@ def document_scores(spark: SparkSession, base: str) -> DataFrame:
     """Scores of all documents by a model of six sevenths of them; the rest, picked by a checksum, is held out."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 7 == 2
     docs = read(spark, base, "documents")
-    scores = score_texts(docs.select("doc_id", "text", (~held_out).alias("learn"), F.col("lang").alias("label")))
+    scores = score_texts(docs.select("doc_id", "text", (~held_out).alias("learn")))
     return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from claimlens.llm import language_model as lm
 from tests.llm.rows import ODD, lower, odd
@@ -28,7 +29,7 @@ def coded(contexts, depth=0):
 def test_next_bits_follow_the_definition():
     events, _ = lm.byte_events([b"abab ba", b"ba abb", b""])
     unique, counts = np.unique(events, return_counts=True)
-    got = dict(zip(unique.tolist(), lm.event_scores(unique, counts[:, None])[:, 0]))
+    got = dict(zip(unique.tolist(), lm.event_scores(unique, counts)))
     as_context = lambda event: tuple(event >> 8 * d & 255 for d in range(1, lm.DEPTH + 1))
     for event, score in got.items():
         want = 0.0
@@ -65,7 +66,7 @@ def test_words_are_told_by_the_words_before_them(spark):
 def test_all_next_bytes_add_up_to_one():
     context = int.from_bytes(b"\0" + b" ab"[::-1], "little")
     events = np.array([context >> 8 << 8 | b for b in range(256)])
-    assert abs(np.exp(lm.event_scores(events, np.arange(256)[:, None] % 3)).sum() - 1) < 1e-9
+    assert abs(np.exp(lm.event_scores(events, np.arange(256) % 3)).sum() - 1) < 1e-9
 
 
 def test_scores_of_odd_rows(spark):
@@ -89,3 +90,17 @@ def test_held_out_texts_cost_little_more_than_their_entropy(spark):
     held = [r.score / r.n_tokens for r in scores.collect() if r.doc_id % 5 == 0]
     # Each word is one of 400 of its kind.
     assert sum(held) / len(held) > -1.1 * math.log10(400)
+
+
+def test_words_of_sliced_columns_are_all_found():
+    column = pa.array(["ONE Two", "Three four", None, "FIVE"]).slice(1)
+    words, row = lm.split_words(column)
+    assert words.to_pylist() == [b"three", b"four", b"five"] and row.tolist() == [0, 0, 2]
+
+
+def test_counts_of_texts_in_several_slices(spark):
+    rnd = random.Random(8)
+    rows = [(i, " ".join(rnd.choices(["Ab", "cD", "EF", "gh"], k=300_000))) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1).selectExpr("*", "true AS learn")
+    got = lm.score_texts(docs).collect()
+    assert {(r.n_tokens, r.n_known, r.train_tokens) for r in got} == {(300_001, 300_001, 12 * 300_001)}
