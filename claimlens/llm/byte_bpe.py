@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import cached_property
 
 import numpy as np
 import regex
@@ -36,10 +37,7 @@ class ByteBpe:
         self.tokens = {i: bytes([values[c] for c in token]) for token, i in parts["model"]["vocab"].items() if token not in added}
         self.tokens |= {i: token.encode() for token, i in added.items()}
         self.special = list(added) if special else []
-        self.library = tokenizers.Tokenizer.from_str(definition)
-        self.library.encode_special_tokens = not special
-        self.library.no_truncation()
-        self.library.no_padding()
+        self.definition = definition
         vocabulary = parts["model"]["vocab"]
         merges = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in parts["model"]["merges"]]
         self.fast = None
@@ -47,6 +45,15 @@ class ByteBpe:
             ranks = {token: i for i, token in self.tokens.items() if i not in added.values()}
             self.fast = tiktoken.Encoding("vocabulary", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
+    @cached_property
+    def library(self) -> tokenizers.Tokenizer:
+        """The same vocabulary in the tokenizers library, which takes much more memory."""
+        library = tokenizers.Tokenizer.from_str(self.definition)
+        library.encode_special_tokens = not self.special
+        library.no_truncation()
+        library.no_padding()
+        return library
+
     def encode(self, text: str) -> list[int]:
         if self.fast is None or (len(text) >= 50_000 and LONG_SPACE.search(text)):
             return self.library.encode(text, add_special_tokens=False).ids

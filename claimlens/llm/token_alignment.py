@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -101,8 +101,13 @@ def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.astype("<u4"))])
 
 
+#: Turns batches of one kind into batches of another inside a task.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+ALIGNED = "doc_id bigint, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary"
+
+
 def align(docs: DataFrame, vocabulary: str | None = None, pieces: str | None = None, id_col: str = "doc_id",
-          text_col: str = "text") -> DataFrame:
+          text_col: str = "text", then: Step | None = None, schema: str = ALIGNED) -> DataFrame:
     """``doc_id, a_ids, b_ids, a_sizes, b_sizes``: both sides' token ids and how many of them each group has.
 
     Side a is a byte-level vocabulary applied to the text behind one space, side b
@@ -111,11 +116,14 @@ def align(docs: DataFrame, vocabulary: str | None = None, pieces: str | None = N
     text. A text that is null or empty, or that a vocabulary can't give back byte
     by byte, has no tokens. Repeated rows and null ids stay; an empty table gives
     an empty result; other columns are ignored.
+
+    ``then`` goes on with the result's batches in the same task, so that ids need
+    not leave it; ``schema`` is that of its own batches.
     """
     with open(pieces or os.path.join(os.environ["TOKENIZER_DIR"], PIECES), "rb") as f:
         files = docs.sparkSession.sparkContext.broadcast((read_definition(vocabulary), f.read()))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = aligner(*files.value)
         for batch in parts(batches, "text", SLICE):
             a, b, size_a, size_b, bounds_a, bounds_b, bounds = both.align(batch.column("text").to_pylist())
@@ -124,7 +132,7 @@ def align(docs: DataFrame, vocabulary: str | None = None, pieces: str | None = N
                 "a_sizes": binary_column(size_a, bounds), "b_sizes": binary_column(size_b, bounds)})
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, a_ids binary, b_ids binary, a_sizes binary, b_sizes binary")
+    return rows.mapInArrow((lambda batches: then(aligned(batches))) if then else aligned, schema)
 
 
 def column_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -135,9 +143,9 @@ def column_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(values.tobytes(), "<u4"), (offsets - offsets[0]) // 4
 
 
-def group_texts(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, names: list[pa.Array],
+def group_texts(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, names: pa.Array,
                 bounds: np.ndarray) -> list[memoryview]:
-    """Each text's groups written out as ``a1,a2|b1;a3|b2,b3``; ``names`` are all ids followed by each of the three signs."""
+    """Each text's groups written out as ``a1,a2|b1;a3|b2,b3``; ``names`` are all ids with a comma, then with a bar, then with a semicolon."""
     token = np.empty(len(a) + len(b), np.int64)
     sizes = np.stack([size_a, size_b], 1).astype(np.int64).ravel()
     ends = np.cumsum(sizes)
@@ -145,41 +153,40 @@ def group_texts(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.nda
     token[~side], token[side] = a, b
     sign = np.zeros(len(token), np.int64)
     sign[ends[::2] - 1], sign[ends[1::2] - 1] = 1, 2
-    step = len(names[0])
-    text = pa.concat_arrays(names).take(pa.array(token + step * sign))
+    text = names.take(pa.array(token + len(names) // 3 * sign))
     offsets = np.frombuffer(text.buffers()[1], np.int64)
     data, at = memoryview(text.buffers()[2] or b""), offsets[np.append(0, ends[1::2])[bounds]].tolist()
     return [data[low:max(low, high - 1)] for low, high in zip(at[:-1], at[1:])]
 
 
-def summaries(aligned: DataFrame) -> DataFrame:
-    """``row, doc_id, n_a, n_b, n_groups, groups_sha256, links, times``: each text's groups and its distinct links.
+SUMMARY = ("row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
+           "links binary, times binary")
+
+
+def summaries(aligned: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's groups and its distinct links, from batches of ``align``.
 
     A link is the second side's id above the first's, in 64 bits. ``links`` and ``times`` are packed.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, names = TaskContext.get().partitionId() << 33, None
-        for batch in batches:
-            (a, at_a), (b, at_b), (size_a, at), (size_b, _) = (column_values(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-            most = 1 + max(a.max(initial=0), b.max(initial=0))
-            if names is None or len(names[0]) < most:
-                names = [pa.array([f"{i}{sign}" for i in range(most)], pa.large_string()) for sign in ",|;"]
-            texts = group_texts(a, b, size_a, size_b, names, at)
-            # The last tokens of a group end together.
-            link = b[np.cumsum(size_b, dtype=np.int64) - 1].astype(np.int64) << 32 | a[np.cumsum(size_a, dtype=np.int64) - 1]
-            links, times = [], []
-            for low, high in zip(at[:-1].tolist(), at[1:].tolist()):
-                distinct, n = np.unique(link[low:high], return_counts=True)
-                links.append(packed(distinct))
-                times.append(packed(n))
-            yield pa.RecordBatch.from_pydict({
-                "row": key + np.arange(len(batch)), "doc_id": batch.column("doc_id"), "n_a": np.diff(at_a), "n_b": np.diff(at_b),
-                "n_groups": np.diff(at), "groups_sha256": [hashlib.sha256(t).hexdigest() if len(t) else "" for t in texts],
-                "links": pa.array(links, pa.binary()), "times": pa.array(times, pa.binary())})
-            key += len(batch)
-
-    return aligned.mapInArrow(run, "row bigint, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string, "
-                                   "links binary, times binary")
+    key, names = TaskContext.get().partitionId() << 33, None
+    for batch in aligned:
+        (a, at_a), (b, at_b), (size_a, at), (size_b, _) = (column_values(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+        most = 1 + int(max(a.max(initial=0), b.max(initial=0)))
+        if names is None or len(names) < 3 * most:
+            names = pa.array([f"{i}{sign}" for sign in ",|;" for i in range(most)], pa.large_string())
+        texts = group_texts(a, b, size_a, size_b, names, at)
+        # The last tokens of a group end together.
+        link = b[np.cumsum(size_b, dtype=np.int64) - 1].astype(np.int64) << 32 | a[np.cumsum(size_a, dtype=np.int64) - 1]
+        links, times = [], []
+        for low, high in zip(at[:-1].tolist(), at[1:].tolist()):
+            distinct, n = np.unique(link[low:high], return_counts=True)
+            links.append(packed(distinct))
+            times.append(packed(n))
+        yield pa.RecordBatch.from_pydict({
+            "row": key + np.arange(len(batch)), "doc_id": batch.column("doc_id"), "n_a": np.diff(at_a), "n_b": np.diff(at_b),
+            "n_groups": np.diff(at), "groups_sha256": [hashlib.sha256(t).hexdigest() if len(t) else "" for t in texts],
+            "links": pa.array(links, pa.binary()), "times": pa.array(times, pa.binary())})
+        key += len(batch)
 
 
 def link_counts(texts: DataFrame) -> DataFrame:
@@ -240,4 +247,4 @@ def link_scores(texts: DataFrame, frequent: int = FREQUENT) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, base: str) -> DataFrame:
     """How the tokens of two vocabularies correspond in each document, and how usual its links are in the corpus."""
-    return link_scores(stored(summaries(align(read(spark, base, "documents")))))
+    return link_scores(stored(align(read(spark, base, "documents"), then=summaries, schema=SUMMARY)))

@@ -52,7 +52,7 @@ def plain(rows):
 
 
 def scores(docs, **options):
-    return sorted((str(r[0]), *r[1:]) for r in ta.link_scores(ta.stored(ta.summaries(ta.align(docs))), **options).collect())
+    return sorted((str(r[0]), *r[1:]) for r in ta.link_scores(ta.stored(ta.align(docs, then=ta.summaries, schema=ta.SUMMARY)), **options).collect())
 
 
 def test_pointers_lead_to_the_last_token_of_a_group():
@@ -75,3 +75,11 @@ def test_equals_a_walk_over_the_bytes(spark):
 def test_odd_rows(spark):
     assert scores(odd(spark, "row", "links", "a_ids")) == plain(ODD)
     assert scores(odd(spark).limit(0)) == []
+
+
+def test_ids_and_group_sizes(spark):
+    r = ta.align(spark.createDataFrame([(1, "a naïve test")], "doc_id long, text string")).first()
+    a, b, size_a, size_b = (np.frombuffer(v, "<u4") for v in r[1:])
+    bpe = ByteBpe(read_definition(), special=False)
+    assert b"".join(bpe.tokens[t] for t in a.tolist()).decode() == " a naïve test"
+    assert len(size_a) == len(size_b) and size_a.sum() == len(a) and size_b.sum() == len(b)
