@@ -36,6 +36,7 @@ def parts(batches: Iterator[pa.RecordBatch], text: str | int, size: int) -> Iter
             high = max(low + 1, int(np.searchsorted(sizes, (sizes[low - 1] if low else 0) + size)))
             yield batch.slice(low, high - low)
             low = high
+    pa.default_memory_pool().release_unused()  # a Python worker may wait long for its next task
 
 
 def stored(df: DataFrame) -> DataFrame:

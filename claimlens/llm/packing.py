@@ -68,6 +68,11 @@ class ColumnBpe:
         plain = [chr(c) for c in range(0x250) if chr(c).isprintable() and chr(c) not in bpe.special_starts | {" "}]
         self.plain = "^[" + "".join([f"\\x{{{ord(c):x}}}" for c in plain]) + "]*$"
 
+    def forget(self) -> None:
+        """Frees what was remembered, so that a waiting Python worker holds little memory."""
+        self.words.clear()
+        self.pieces.clear()
+
     def plain_words(self, words: pa.Array) -> pa.Array:
         """The ids of words of Latin letters and printable signs without special tokens."""
         text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("\n", words.type))[0].as_py() + "\n" * (len(words) > 0)
@@ -204,6 +209,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
                     held = 0
         if documents:
             yield flush()
+        bpe.forget()
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return rows.mapInArrow(packed, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
