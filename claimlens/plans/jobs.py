@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators import accrual, analytics, claims, current_state, enrichment, marts, models, quality, reports, staging
+from claimlens.operators import accrual, analytics, claims, current_state, enrichment, marts, models, promotions, quality, reports, staging
 from claimlens.plans import build
 from claimlens.plans.inputs import Inputs
 from claimlens.sources.tables import table_path
@@ -272,6 +272,12 @@ def overlapping_promotions(spark: SparkSession, base: str) -> DataFrame:
     return quality.overlapping_promotions(Inputs(spark, base).promotions)
 
 
+def promotion_lift(spark: SparkSession, base: str) -> DataFrame:
+    """What each promotion delivered against the usual rate of its retailer and SKU."""
+    i = Inputs(spark, base)
+    return promotions.promotion_lift(i.raw("shipments"), i.promotions)
+
+
 def unmatched_promo_claims(spark: SparkSession, base: str) -> DataFrame:
     i = Inputs(spark, base)
     return quality.unmatched_promo_claims(i.deductions, i.promotions)
