@@ -7,6 +7,9 @@ retailers and SKUs are absorbed by the map-side partial aggregate). Joins
 after aggregation touch one row per group; dimension lookups are left to
 Catalyst's size-checked broadcast. Windows run over the aggregated cells,
 never over raw claims.
+
+Wherever a mart takes staged claims or shipments, it also takes stored totals of
+them (``operators.totals``) and gives the same rows.
 """
 
 from __future__ import annotations
@@ -21,20 +24,13 @@ from claimlens.functions.numeric import (
     count_if,
     exact_moments,
     exact_zscore,
-    fixed_avg,
-    money_avg,
-    money_sum,
-    money_sum_if,
     pct,
     safe_div,
     select_rounded,
 )
+from claimlens.operators.ranking import previous_within
 from claimlens.operators.staging import STAGED_CTES_SQL
-
-
-def invalid():
-    """Claims the supplier does not owe (``is_valid`` false; NULL stays unknown)."""
-    return ~F.col("is_valid")
+from claimlens.operators.totals import claim_totals, mean, money, shipment_totals
 
 
 def executive_kpis(deductions: DataFrame, shipments: DataFrame, detail: bool = False) -> DataFrame:
@@ -60,23 +56,17 @@ def quarter_claim_totals(deductions: DataFrame) -> DataFrame:
     """Per fiscal quarter: claim counts, exact money sums and mean resolution
     days of disputed claims. Every column is an additive (or mean) aggregate,
     so the same expression runs as a batch or a streaming aggregation."""
-    return deductions.groupBy("fiscal_quarter").agg(
-        F.count(F.lit(1)).alias("total_deductions"),
-        count_if(invalid()).alias("invalid_count"),
-        money_sum("deduction_amount").alias("gross"),
-        money_sum_if(invalid(), "deduction_amount").alias("invalid"),
-        money_sum("recovered_amount").alias("recov"),
-        money_sum("net_loss").alias("loss"),
-        F.avg(F.when(F.col("is_disputed"), F.col("resolution_days"))).alias("avg_res"),
-    )
+    return claim_totals(deductions, "fiscal_quarter").select(
+        "fiscal_quarter", F.col("claims").alias("total_deductions"), F.col("invalid_claims").alias("invalid_count"),
+        money("amount_cents").alias("gross"), money("invalid_cents").alias("invalid"),
+        money("recovered_cents").alias("recov"), money("loss_cents").alias("loss"),
+        mean("dispute_days", "dispute_ends").alias("avg_res"))
 
 
 def quarter_revenue(shipments: DataFrame) -> DataFrame:
     """Per fiscal quarter: shipment count and exact invoiced money."""
-    return shipments.groupBy("fiscal_quarter").agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        money_sum("invoice_amount").alias("invoiced"),
-    )
+    return shipment_totals(shipments, "fiscal_quarter").select(
+        "fiscal_quarter", F.col("shipments").alias("total_shipments"), money("invoice_cents").alias("invoiced"))
 
 
 def kpis_from_totals(qd: DataFrame, qr: DataFrame) -> DataFrame:
@@ -125,17 +115,13 @@ def retailer_performance(deductions: DataFrame, retailers: DataFrame,
     dims = retailers.select("retailer_id", "retailer_name", F.col("channel").alias("retailer_channel"),
                             "deduction_aggressiveness")
     keys = ["retailer_name", "retailer_channel", "deduction_aggressiveness", "fiscal_quarter"]
-    agg = deductions.join(dims, "retailer_id", "left").groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_deductions"),
-        count_if(invalid()).alias("invalid_deductions"),
-        count_if(F.col("is_disputed")).alias("disputed_deductions"),
-        money_sum("deduction_amount").alias("gross"),
-        money_sum_if(invalid(), "deduction_amount").alias("invalid"),
-        money_sum(F.coalesce(F.col("recovered_amount"), F.lit(0.0))).alias("recov"),
-        money_sum(F.coalesce(F.col("net_loss"), F.lit(0.0))).alias("loss"),
-        money_sum("invoice_amount").alias("invoiced"),
-        F.avg(F.when(F.col("is_disputed"), F.col("resolution_days"))).alias("avg_res"),
-    )
+    none = F.lit(0.0)
+    agg = claim_totals(deductions.join(dims, "retailer_id", "left"), *keys).select(
+        *keys, F.col("claims").alias("total_deductions"), F.col("invalid_claims").alias("invalid_deductions"),
+        F.col("disputed_claims").alias("disputed_deductions"), money("amount_cents").alias("gross"),
+        money("invalid_cents").alias("invalid"), F.coalesce(money("recovered_cents"), none).alias("recov"),
+        F.coalesce(money("loss_cents"), none).alias("loss"), money("invoice_cents").alias("invoiced"),
+        mean("dispute_days", "dispute_ends").alias("avg_res"))
     g = select_rounded(
         agg, *keys, "total_deductions", "invalid_deductions", "disputed_deductions", "gross",
         R("gross", 0, "gross_deduction_amt"),
@@ -172,21 +158,13 @@ def warehouse_otif(shipments: DataFrame, deductions: DataFrame, warehouses: Data
     only warehouse-quarters with shipments appear.
     """
     k = ["warehouse_id", "fiscal_quarter"]
-    sg = shipments.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("total_shipments"),
-        count_if(~F.col("on_time")).alias("late_shipments"),
-        count_if(~F.col("delivered_in_full")).alias("short_shipments"),
-        count_if(~F.col("asn_submitted")).alias("missing_asn"),
-        count_if(~F.col("label_compliant")).alias("label_violations"),
-        fixed_avg("fill_rate", 4).alias("avg_fill"),
-        fixed_avg("dock_delay_hours", 2).alias("avg_dock"),
-    )
-    dg = deductions.groupBy(*k).agg(
-        F.count(F.lit(1)).alias("n_claims"),
-        money_sum("deduction_amount").alias("amt"),
-        money_sum_if(invalid(), "deduction_amount").alias("inv_amt"),
-        money_avg("deduction_amount").alias("avg_amt"),
-    )
+    sg = shipment_totals(shipments, *k).select(
+        *k, F.col("shipments").alias("total_shipments"), F.col("late").alias("late_shipments"), F.col("short").alias("short_shipments"),
+        F.col("without_asn").alias("missing_asn"), F.col("mislabelled").alias("label_violations"),
+        mean("fill_units", "fills", 10_000.0).alias("avg_fill"), mean("dock_units", "docks", 100.0).alias("avg_dock"))
+    dg = claim_totals(deductions, *k).select(
+        *k, F.col("claims").alias("n_claims"), money("amount_cents").alias("amt"), money("invalid_cents").alias("inv_amt"),
+        mean("amount_cents", "amounts", 100.0).alias("avg_amt"))
     wh = warehouses.select("warehouse_id", "warehouse_name", "region", "capacity_tier")
     j = sg.join(dg, k, "left").join(wh, "warehouse_id", "left")
     n_claims = F.coalesce(F.col("n_claims"), F.lit(0))
@@ -211,26 +189,23 @@ def reason_code_trends(deductions: DataFrame) -> DataFrame:
     """Reason code by quarter: volume, money, invalid share, mean claim and the
     change in count from the code's previous quarter present.
 
-    Two wordings of one code are separate rows; the lag runs over the code
-    alone, ordered by quarter then wording.
+    Two wordings of one code are separate rows; the previous row is that of the
+    code alone, ordered by quarter then wording. Notes can make very many
+    wordings, so the rows of one code are ordered over many tasks.
     """
     keys = ["reason_code", "reason_description", "fiscal_quarter"]
-    g = deductions.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total"),
-        count_if(invalid()).alias("invalid_count"),
-        money_sum("deduction_amount").alias("total_amount"),
-        money_sum_if(invalid(), "deduction_amount").alias("invalid_amount"),
-        money_avg("deduction_amount").alias("avg_amt"),
-    )
-    w = Window.partitionBy("reason_code").orderBy(
-        F.col("fiscal_quarter").asc_nulls_last(), F.col("reason_description").asc_nulls_last())
-    prior = F.lag("total", 1).over(w)
+    g = claim_totals(deductions, *keys).select(
+        *keys, F.col("claims").alias("total"), F.col("invalid_claims").alias("invalid_count"),
+        money("amount_cents").alias("total_amount"), money("invalid_cents").alias("invalid_amount"),
+        mean("amount_cents", "amounts", 100.0).alias("avg_amt"))
+    g = previous_within(g, ["reason_code"], [F.col("fiscal_quarter").asc_nulls_last(), F.col("reason_description").asc_nulls_last()],
+                        "total", "prior_qtr_count")
     return select_rounded(
         g, *keys, "total", "invalid_count", "total_amount", "invalid_amount",
         R(pct("invalid_count", "total"), 1, "invalid_rate_pct"),
         R("avg_amt", 0, "avg_deduction"),
-        prior.alias("prior_qtr_count"),
-        (F.col("total") - prior).alias("count_qoq_change"),
+        "prior_qtr_count",
+        (F.col("total") - F.col("prior_qtr_count")).alias("count_qoq_change"),
     ).orderBy(F.col("fiscal_quarter").asc_nulls_last(), F.col("total_amount").desc_nulls_last(),
               F.col("reason_code").asc_nulls_last(), F.col("reason_description").asc_nulls_last())
 
@@ -244,21 +219,22 @@ def deduction_anomalies(deductions: DataFrame, retailers: DataFrame, threshold:
     series' own mean and sample deviation, flagging spikes and drops.
 
     A series is every quarter of one (retailer name, reason code), later
-    quarters included. Flags use the rounded scores.
+    quarters included. Flags use the rounded scores. The statistics of a series
+    are sums of whole numbers, made by an aggregation and joined back, so a long
+    series never has to fit into one task.
     """
     keys = ["retailer_name", "reason_code", "reason_description", "fiscal_quarter"]
-    base = _named_claims(deductions, retailers).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("deduction_count"),
-        F.sum(cents("deduction_amount")).alias("amt_c"),
-        count_if(invalid()).alias("invalid_count"),
-        F.sum(F.when(invalid(), cents("deduction_amount"))).alias("inv_c"),
-    )
-    # Series statistics from exact integer moments of counts and cent amounts.
-    w = Window.partitionBy("retailer_name", "reason_code")
-    nc, s1c, s2c = exact_moments(F.col("deduction_count"), w)
-    na, s1a, s2a = exact_moments(F.col("amt_c"), w)
-    stats = base.select("*", nc.alias("nc"), s1c.alias("s1c"), s2c.alias("s2c"),
-                        na.alias("na"), s1a.alias("s1a"), s2a.alias("s2a"))
+    base = claim_totals(_named_claims(deductions, retailers), *keys).select(
+        *keys, F.col("claims").alias("deduction_count"), F.col("amount_cents").alias("amt_c"),
+        F.col("invalid_claims").alias("invalid_count"), F.col("invalid_cents").alias("inv_c"))
+
+    def squares(c: str) -> F.Column:
+        return F.sum(F.col(c).cast("decimal(19,0)") * F.col(c).cast("decimal(19,0)"))
+
+    series = base.groupBy(F.col("retailer_name").alias("s_name"), F.col("reason_code").alias("s_code")).agg(
+        F.count("deduction_count").alias("nc"), F.sum("deduction_count").alias("s1c"), squares("deduction_count").alias("s2c"),
+        F.count("amt_c").alias("na"), F.sum("amt_c").alias("s1a"), squares("amt_c").alias("s2a"))
+    stats = base.join(series, F.col("retailer_name").eqNullSafe(F.col("s_name")) & F.col("reason_code").eqNullSafe(F.col("s_code")))
     scored = select_rounded(
         stats, *keys, "deduction_count",
         R(F.col("amt_c") / F.lit(100.0), 0, "total_deduction_amount"),

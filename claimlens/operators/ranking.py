@@ -30,6 +30,35 @@ from claimlens.session import require_checkpoint_dir
 _POSITION_BITS = 33
 
 
+def _in_order(df: DataFrame, group_cols: list[str], order_cols: list[Column]) -> DataFrame:
+    """``df`` sorted over all tasks, with each row's range partition (``_part``) and place in it (``_pos``)."""
+    keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
+    ordered = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
+    ordered = (ordered.withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
+               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
+    require_checkpoint_dir(df.sparkSession)
+    return ordered.checkpoint(eager=True)
+
+
+def previous_within(df: DataFrame, group_cols: list[str], order_cols: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: ``value`` of the row before in the same group; NULL for the first.
+
+    A group of any size is sorted over many tasks. Each task looks back within
+    its own range of rows; the last row of a range is carried over to the
+    group's next range. ``order_cols`` must make the order total.
+    """
+    ordered = _in_order(df, group_cols, order_cols)
+    within = Window.partitionBy("_part", *group_cols).orderBy("_pos")
+    ends = ordered.groupBy("_part", *group_cols).agg(F.min("_pos").alias("_first"), F.max_by(F.struct(value), "_pos").alias("_last"))
+    carried = F.lag(F.col("_last")[value]).over(Window.partitionBy(*group_cols).orderBy("_part"))
+    ends = ends.select(F.col("_part").alias("_o_part"), *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(group_cols)], "_first",
+                       carried.alias("_carried"))
+    cond = [F.col("_part") == F.col("_o_part")] + [F.col(c).eqNullSafe(F.col(f"_o_{i}")) for i, c in enumerate(group_cols)]
+    rows = ordered.withColumn("_before", F.lag(value).over(within)).join(ends, cond, "inner")
+    before = F.when(F.col("_pos") == F.col("_first"), F.col("_carried")).otherwise(F.col("_before"))
+    return rows.select(*df.columns, before.alias(name))
+
+
 def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
                 name: str = "rank") -> DataFrame:
     """Add ``name``: 1-based row number of each row inside its group, in
@@ -37,12 +66,7 @@ def rank_within(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     unique key) so the numbering is the same on every run and after a task is
     retried.
     """
-    keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
-    ordered = df.orderBy(*keys).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = (ordered.withColumn("_part", F.shiftright("_mid", _POSITION_BITS))
-               .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))))
-    require_checkpoint_dir(df.sparkSession)
-    ordered = ordered.checkpoint(eager=True)
+    ordered = _in_order(df, group_cols, order_cols)
     counts = ordered.groupBy("_part", *group_cols).agg(F.count(F.lit(1)).alias("_n"),
                                                        F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
