@@ -60,6 +60,22 @@ def test_schema_mismatch_fails_before_writing(spark):
     assert os.listdir(out) == []
 
 
+def test_a_part_file_that_lacks_a_column_stops_the_build(spark):
+    base = data_dir("sf0.001")
+    bad, out = tempfile.mkdtemp(prefix="raw-bad-"), tempfile.mkdtemp(prefix="marts-bad-")
+    for t in build.BUILD_TABLES:
+        if t != "deductions":
+            shutil.copy(os.path.join(base, f"{t}.parquet"), os.path.join(bad, f"{t}.parquet"))
+    claims = spark.read.parquet(os.path.join(base, "deductions.parquet"))
+    path = os.path.join(bad, "deductions.parquet")
+    claims.limit(50).write.parquet(path)
+    build.build_marts(spark, bad, tempfile.mkdtemp(prefix="marts-")).collect()
+    claims.limit(20).drop("is_valid").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="deductions"):
+        build.build_marts(spark, bad, out)
+    assert os.listdir(out) == []
+
+
 def test_load_reports_every_missing_mart(spark):
     out = tempfile.mkdtemp(prefix="marts-partial-")
     written = build.build_marts(spark, data_dir("sf0.001"), out, only=("executive_kpis", "reason_code_trends"))
