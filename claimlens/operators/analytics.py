@@ -24,7 +24,7 @@ from claimlens.functions.numeric import (
 )
 from claimlens.operators.claims import one_per_shipment, one_per_shipment_sql
 from claimlens.operators.current_state import CURRENT_CLAIMS_SQL
-from claimlens.operators.enrichment import ENRICHED_SQL, PRIORITY_HIGH, PRIORITY_MEDIUM, ROOT_CAUSE_BUCKETS
+from claimlens.operators.enrichment import PRIORITY_HIGH, PRIORITY_MEDIUM, ROOT_CAUSE_BUCKETS
 from claimlens.operators.ranking import rank_within, sample_within
 from claimlens.operators.staging import STAGED_CTES_SQL
 
@@ -271,13 +271,11 @@ def promotion_claim_summary(claims: DataFrame, promotions: DataFrame) -> DataFra
     """Per promotion receiving links: linked claims and their money against the
     agreed allowance."""
     best = promotions.groupBy("retailer_id", "sku_id").agg(F.min("promo_id").alias("promo_id"))
-    linked = (claims.where(F.col("reason_code") == "PROMO-DISCREP")
-              .select("retailer_id", "sku_id", "deduction_amount", "deduction_pct")
-              .join(best, ["retailer_id", "sku_id"], "inner"))
-    g = linked.groupBy("promo_id").agg(
-        F.count(F.lit(1)).alias("linked_claims"),
-        money_sum("deduction_amount").alias("claimed_amount"),
+    # All claims of a retailer and SKU go to one promotion, so they are summed before the join.
+    pairs = claims.where(F.col("reason_code") == "PROMO-DISCREP").groupBy("retailer_id", "sku_id").agg(
+        F.count(F.lit(1)).alias("linked_claims"), money_sum("deduction_amount").alias("claimed_amount"),
         fixed_avg("deduction_pct", 4).alias("mean_claim_pct"))
+    g = pairs.join(best, ["retailer_id", "sku_id"]).drop("retailer_id", "sku_id")
     attrs = promotions.groupBy("promo_id").agg(
         F.min("retailer_id").alias("retailer_id"), F.min("sku_id").alias("sku_id"),
         F.min("promo_type").alias("promo_type"), F.min("agreed_allowance_pct").alias("agreed_allowance_pct"))
@@ -422,19 +420,6 @@ FROM cur c LEFT JOIN retailers r USING (retailer_id)
 WHERE NOT c.is_valid AND NOT c.is_disputed
 """
 
-ROOT_CAUSE_SUMMARY_SQL = ENRICHED_SQL + f""",
-g AS (SELECT fiscal_quarter, root_cause_bucket,
-             CASE WHEN retailer_caused THEN 'retailer' WHEN supplier_caused THEN 'supplier'
-                  ELSE 'undetermined' END AS party,
-             CAST(COUNT(*) AS BIGINT) AS claims, SUM({q.cents('deduction_amount')}) AS c,
-             {q.money_sum_if('NOT is_valid', 'deduction_amount')} AS invalid_amount
-      FROM e GROUP BY 1, 2, 3)
-SELECT fiscal_quarter, root_cause_bucket, party, claims, CAST(c AS DOUBLE) / 100.0 AS amount,
-       COALESCE(invalid_amount, 0.0) AS invalid_amount,
-       {q.rnd(q.pct('c', 'SUM(c) OVER (PARTITION BY fiscal_quarter)'), 2)} AS share_pct
-FROM g
-"""
-
 CARRIER_PERFORMANCE_SQL = STAGED_CTES_SQL + f""",
 s AS (SELECT carrier_id, fiscal_quarter, CAST(COUNT(*) AS BIGINT) AS shipments,
              {q.count_if('NOT on_time')} AS late FROM ss GROUP BY 1, 2),
@@ -494,18 +479,6 @@ SELECT CASE gid WHEN 0 THEN 'detail' WHEN 1 THEN 'channel' WHEN 2 THEN 'quarter'
 FROM g
 """
 
-RETAILER_BUCKET_PIVOT_SQL = ENRICHED_SQL + """,
-g AS (SELECT retailer_name, fiscal_quarter,
-""" + ",\n".join(
-    f"             COALESCE(SUM({q.cents('deduction_amount')}) FILTER (WHERE root_cause_bucket = '{b}'), 0) AS {c}"
-    for b, c in BUCKET_COLUMNS.items()) + """
-      FROM e GROUP BY 1, 2)
-SELECT retailer_name, fiscal_quarter, """ + ", ".join(
-    f"CAST({c} AS DOUBLE) / 100.0 AS {c}" for c in BUCKET_COLUMNS.values()) + ", CAST(" + " + ".join(
-    BUCKET_COLUMNS.values()) + """ AS DOUBLE) / 100.0 AS total_amt
-FROM g
-"""
-
 LATE_CLAIM_RESTATEMENTS_SQL = STAGED_CTES_SQL + f""",
 x AS (SELECT *, CAST(extracted_at AS DATE) > last_day(make_date(CAST(substr(fiscal_quarter, 3, 4) AS INTEGER),
                  CAST(substr(fiscal_quarter, 8, 1) AS INTEGER) * 3, 1)) + INTERVAL 45 DAY AS late

@@ -94,3 +94,20 @@ def sample_within(df: DataFrame, group_cols: list[str], id_col: str, k: int, see
     w2 = Window.partitionBy(*group_cols).orderBy(*order)
     stage2 = stage1.withColumn("_r", F.row_number().over(w2)).where(F.col("_r") <= k)
     return stage2.drop("_u", "_salt", "_r")
+
+
+def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str, how: str = "left", hot: int = 256,
+                replicas: int = 64) -> DataFrame:
+    """``rows`` joined to ``table``, which has one row per ``keys``; the most frequent keys are spread over tasks.
+
+    The ``hot`` most frequent keys of ``rows`` are measured first. Each of their rows in
+    ``table`` is repeated ``replicas`` times, and a row of ``rows`` asks the copy that
+    ``spread_by`` picks. All other keys are joined as they are.
+    """
+    measured = rows.groupBy(*keys).count().orderBy(F.desc("count"), *keys).limit(hot).select(*keys, F.lit(True).alias("_hot"))
+    measured = F.broadcast(measured)  # at most ``hot`` rows
+    copy = F.when(F.col("_hot"), F.pmod(F.xxhash64(spread_by), F.lit(replicas)).cast("int")).otherwise(0)
+    copies = F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(replicas - 1))).otherwise(F.array(F.lit(0))))
+    asking = rows.join(measured, keys, "left").withColumn("_copy", copy).drop("_hot")
+    asked = table.join(measured, keys, "left").withColumn("_copy", copies).drop("_hot")
+    return asking.join(asked, [*keys, "_copy"], how).drop("_copy")

@@ -3,15 +3,17 @@
 ``write_staged`` writes the staged claims and shipments next to the rows
 staging rejected, so every raw row ends up in exactly one table.
 ``merge_extract`` folds one claim extract into a stored current-state table.
-Every merge writes a whole new version beside the old one. Readers move to it
-when an empty marker file appears, which is one step; a merge that stops
-before it leaves the table as it was.
+Every merge writes a whole new version into a folder of its own, which then takes
+the version's name in one step. A merge that stops before leaves the table as it
+was. Of two merges that overlap, the later one starts again from the result of
+the first, so no claim is lost.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -73,16 +75,26 @@ def quarantined_shipments(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _newest_version(spark: SparkSession, table: str) -> int:
-    """Number of the newest complete version of the table; 0 if none was ever completed."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(table.rstrip("/") + "/complete-*")
-    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    """Number of the newest version of the table; 0 if there is none."""
+    versions = spark._jvm.org.apache.hadoop.fs.Path(table.rstrip("/") + "/version-*")
+    found = versions.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(versions)
     return max((int(f.getPath().getName().rpartition("-")[2]) for f in found or []), default=0)
 
 
-def _complete(spark: SparkSession, table: str, version: int) -> None:
-    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/complete-{version}")
-    if not mark.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(mark):
-        raise RuntimeError(f"another merge has completed version {version} of {table}")
+def _complete(spark: SparkSession, table: str, written: str, version: int) -> bool:
+    """Makes the folder ``written`` the given version; false if another merge has made that version already."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (written, f"{table.rstrip('/')}/version-{version}"))
+    files = source.getFileSystem(conf)
+    source, target = files.makeQualified(source), files.makeQualified(target)
+    no_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        jvm.org.apache.hadoop.fs.FileContext.getFileContext(source.toUri(), conf).rename(source, target, no_options)
+    except Py4JJavaError as e:
+        if files.exists(target):
+            return False
+        raise e
+    return True
 
 
 def current_table(spark: SparkSession, table: str) -> DataFrame:
@@ -96,20 +108,21 @@ def merge_extract(spark: SparkSession, table: str, raw_extract: DataFrame) -> Da
 
     Rows failing the staging guard are skipped. An older version of a claim
     never replaces a newer one, and merging the same extract again leaves the
-    table as it was. Only a table that never had a complete version counts as
-    empty; one that can't be read is an error. Returns the stored current state.
-    Earlier versions stay until the caller removes them.
+    table as it was. Only a table that never had a version counts as empty; one
+    that can't be read is an error. Returns the stored current state. Earlier
+    versions stay until the caller removes them.
     """
-    version = _newest_version(spark, table)
-    old, new = (f"{table.rstrip('/')}/version-{v}" for v in (version, version + 1))
-    if version:
-        cur, ledger = spark.read.parquet(f"{old}/current"), spark.read.parquet(f"{old}/versions")
-    else:
-        cur, ledger = current_state.empty_state(spark)
     staged = staging.stage_deductions(raw_extract, with_load_time=False)
-    cur, ledger = current_state.merge_claims(cur, ledger, staged)
-    # A merge that stopped may have left parts of this version behind.
-    ledger.write.mode("overwrite").parquet(f"{new}/versions")
-    cur.write.mode("overwrite").parquet(f"{new}/current")
-    _complete(spark, table, version + 1)
-    return current_table(spark, table)
+    while True:
+        version = _newest_version(spark, table)
+        if version:
+            old = f"{table.rstrip('/')}/version-{version}"
+            cur, ledger = spark.read.parquet(f"{old}/current"), spark.read.parquet(f"{old}/versions")
+        else:
+            cur, ledger = current_state.empty_state(spark)
+        cur, ledger = current_state.merge_claims(cur, ledger, staged)
+        new = f"{table.rstrip('/')}/merge-{uuid.uuid4().hex}"
+        ledger.write.parquet(f"{new}/versions")
+        cur.write.parquet(f"{new}/current")
+        if _complete(spark, table, new, version + 1):
+            return current_table(spark, table)

@@ -146,6 +146,24 @@ def test_a_merge_that_stops_half_way_loses_no_claim(spark, monkeypatch):
     assert rows(tables.merge_extract(spark, table, raw.limit(10)).toPandas()) == before
 
 
+def test_overlapping_merges_lose_no_claim(spark, monkeypatch):
+    from claimlens.plans import tables
+    from claimlens.plans.inputs import Inputs
+    raw = Inputs(spark, data_dir("sf0.001")).raw("deductions").where("deduction_id IS NOT NULL")
+    half = F.crc32("deduction_id") % 2 == 0
+    table, whole = (tempfile.mkdtemp(prefix="claims-table-") for _ in range(2))
+    complete = tables._complete
+
+    def another_first(*args):
+        monkeypatch.setattr(tables, "_complete", complete)
+        tables.merge_extract(spark, table, raw.where(~half))  # begins and ends before the first one is done
+        return complete(*args)
+
+    monkeypatch.setattr(tables, "_complete", another_first)
+    got = tables.merge_extract(spark, table, raw.where(half))
+    assert rows(got.toPandas()) == rows(tables.merge_extract(spark, whole, raw).toPandas())
+
+
 def test_an_unreadable_claims_table_is_an_error(spark):
     from claimlens.plans.inputs import Inputs
     from claimlens.plans.tables import merge_extract
