@@ -1,6 +1,8 @@
 """Packing documents into training sequences beside lexically similar ones.
 
-Documents are dealt into shards, each with its own BM25 inverted index. The
+How many documents use a term is counted over all of them. Documents whose most
+telling terms agree are sorted next to each other, wherever they were stored,
+and cut into shards of bounded size, each with its own BM25 inverted index. The
 document that opens a window is its seed; the index returns the seed's nearest
 unused neighbours, which fill the window. The one that doesn't fit is cut and
 opens the next window.
@@ -12,6 +14,7 @@ import struct
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.llm.bpe import PIECES, WordBpe, WordIds, read_vocabulary
-from claimlens.llm.common import parts, read
+from claimlens.llm.common import parts, read, stored
 
 WINDOW = 4096
 #: Tokens of a shard, at which it is packed.
 SHARD = 1 << 20
 #: Id that ends each document.
 END = 2
-#: The seed's terms of the highest weight that are looked up, and neighbours fetched at once.
-QUERY_TERMS = 48
+#: Neighbours fetched at once.
 NEIGHBOURS = 32
+#: Telling terms that documents are sorted by.
+KEYS = 3
 K1, B = 1.2, 0.75
 #: Pieces of words whose ids a Python worker remembers.
 LIMIT = 500_000
@@ -102,42 +106,61 @@ class ColumnBpe:
         return [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+class Terms(NamedTuple):
+    """What all documents together say about terms. Its size is bounded by the vocabulary."""
+
+    documents: int
+    length: float
+    spread: np.ndarray
+
+    @classmethod
+    def of(cls, documents: list[np.ndarray]) -> Terms:
+        spread = np.bincount(np.concatenate([np.unique(d) for d in documents]))
+        return cls(len(documents), sum(map(len, documents)) / len(documents), spread)
+
+    def scores(self, term: np.ndarray, count: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """BM25 scores of terms that occur ``count`` times in documents of ``length`` ids."""
+        spread = self.spread[term]
+        weight = np.log(1 + (self.documents - spread + 0.5) / (spread + 0.5))
+        return weight * count * (K1 + 1) / (count + K1 * (1 - B + B * length / self.length))
+
+
 class Index:
     """A BM25 inverted index over the token ids of one shard's documents."""
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], terms: Terms):
         lengths = np.array(list(map(len, documents)))
         keys = np.repeat(np.arange(len(documents), dtype=np.int64) << 32, lengths) + np.concatenate(documents)
         keys, counts = np.unique(keys, return_counts=True)
         document, term = keys >> 32, keys & 0xFFFFFFFF
-        spread = np.bincount(term)
-        weight = np.log(1 + (len(documents) - spread + 0.5) / (spread + 0.5))[term]
-        score = weight * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[document] / lengths.mean()))
+        score = terms.scores(term, counts, lengths[document])
         self.terms_at = np.searchsorted(document, np.arange(len(documents) + 1))
-        self.terms, self.term_weight = term, weight * counts
+        self.terms = term
         order = np.argsort(term, kind="stable")
         self.document, self.score = document[order], score[order]
-        self.postings_at = np.concatenate([[0], np.cumsum(spread)])
+        self.postings_at = np.concatenate([[0], np.cumsum(np.bincount(term))])
         self.unused = np.ones(len(documents), bool)
 
     def neighbours(self, seed: int) -> list[int]:
-        """The unused documents most like ``seed``, the best first; none if no other shares a term."""
-        a, b = self.terms_at[seed:seed + 2]
-        terms = self.terms[a:b]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[np.argpartition(-self.term_weight[a:b], QUERY_TERMS)[:QUERY_TERMS]]
-        postings = np.concatenate([np.arange(self.postings_at[t], self.postings_at[t + 1]) for t in terms])
+        """The unused documents most like ``seed`` by all its terms, the best first; none if no other shares a term."""
+        terms = self.terms[self.terms_at[seed]:self.terms_at[seed + 1]]
+        terms = terms[terms != END]  # every document has it
+        begins, sizes = self.postings_at[terms], self.postings_at[terms + 1] - self.postings_at[terms]
+        postings = np.repeat(begins - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         scores = np.bincount(self.document[postings], self.score[postings], len(self.unused)) * self.unused
-        best = np.argsort(-scores, kind="stable")[:NEIGHBOURS]
+        best = np.argpartition(-scores, NEIGHBOURS)[:NEIGHBOURS] if len(scores) > NEIGHBOURS else np.arange(len(scores))
+        best = best[np.lexsort((best, -scores[best]))]
         return best[scores[best] > 0].tolist()
 
 
-def pack(documents: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, int, int, int, int]]:
+def pack(documents: list[np.ndarray], window: int = WINDOW, terms: Terms | None = None) -> list[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that fill windows without a gap.
 
+    ``terms`` weighs the terms; if not given, these documents do.
+
     What remains in the last window makes sequences whose lengths are powers of two, which need no padding.
     """
-    index = Index(documents)
+    index = Index(documents, terms or Terms.of(documents))
     total = sum(map(len, documents))
     full = total // window * window
     # Where sequences begin: at every window, then at the binary parts of the rest.
@@ -166,26 +189,93 @@ def pack(documents: list[np.ndarray], window: int = WINDOW) -> list[tuple[int, i
     return out
 
 
+def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """``doc_id, ids``: token ids of each ``text`` and the end id, as little-endian unsigned 32-bit integers."""
+    definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    end = np.array([END], "<u4").tobytes()
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = column_bpe(definition.value)
+        for batch in parts(batches, 1, SLICE):
+            ids = [i.tobytes() + end for i in bpe.encode(batch.column(1))]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "ids": pa.array(ids, pa.binary())})
+        bpe.forget()
+
+    return docs.mapInArrow(encoded, "doc_id bigint, ids binary")
+
+
+def ids_in(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(i, "<u4") for i in column.to_pylist()]
+
+
+def count_terms(tokens: DataFrame) -> Terms:
+    """In how many documents each term occurs, counted over all of them."""
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spread = total = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in ids_in(batch.column(0)):
+                found = np.bincount(ids)
+                if len(found) > len(spread):
+                    spread, total = (np.pad(a, (0, len(found) - len(a))) for a in (spread, total))
+                spread[:len(found)] += found > 0
+                total[:len(found)] += found
+        term = np.flatnonzero(spread)
+        yield pa.RecordBatch.from_pydict({"term": term, "documents": spread[term], "n": total[term]})
+
+    # One row per term of the vocabulary at most.
+    rows = (tokens.select("ids").mapInArrow(counts, "term bigint, documents bigint, n bigint").groupBy("term")
+            .agg(F.sum("documents").alias("documents"), F.sum("n").alias("n")).toPandas())
+    spread = np.zeros(max(rows["term"], default=0) + 1, np.int64)
+    spread[rows["term"]] = rows["documents"]
+    documents = int(spread[END]) if len(spread) > END else 0  # each has an end id
+    return Terms(documents, float(rows["n"].sum()) / max(documents, 1), spread)
+
+
+def telling_terms(ids: np.ndarray, terms: Terms, group: float) -> list[int]:
+    """The ``KEYS`` terms to sort a document by.
+
+    The first is the one of the highest score among terms common enough to fill
+    a ``group`` of documents, so that similar documents agree on it. The others
+    may be rarer, and part groups that are too large for one shard.
+    """
+    term, count = np.unique(ids, return_counts=True)
+    score = terms.scores(term, count, len(ids))
+    spread, keys = terms.spread[term], []
+    for i in range(KEYS):
+        fits = (spread >= max(2.0, group / 8 ** i)) & (term != END) & ~np.isin(term, keys)
+        keys.append(int(term[fits][np.argmax(score[fits])]) if fits.any() else -1)
+    return keys
+
+
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id", text_col: str = "text",
                    window: int = WINDOW, shard: int = SHARD) -> DataFrame:
     """One row per piece: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset, ids``.
 
     A document is its token ids and an end id, so an empty or null text has one
     id. Pieces of one ``sequence_id`` follow each other by ``offset``. A
-    sequence has ``window`` ids or a smaller power of two. Shards follow the
-    order of the input's partitions. Repeated rows are packed as often as they
-    occur and null ids kept. An empty table gives an empty result.
+    sequence has ``window`` ids or a smaller power of two. Repeated rows are
+    packed as often as they occur and null ids kept. An empty table gives an
+    empty result; other columns are ignored.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    tokens = stored(encode_documents(rows, vocabulary))
+    terms = count_terms(tokens)
+    known = docs.sparkSession.sparkContext.broadcast(terms)
+    # A group fills a shard, or a small part of a table that has few of them.
+    group = min(shard / max(terms.length, 1), terms.documents / 64)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [telling_terms(ids, known.value, group) for ids in ids_in(batch.column(1))]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "ids": batch.column(1), "keys": pa.array(keys, pa.list_(pa.int32()))})
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = column_bpe(definition.value)
         names, documents, held = [], [], 0
         sequence = TaskContext.get().partitionId() << 33
 
         def flush() -> pa.RecordBatch:
             nonlocal sequence
-            pieces = pack(documents, window)
+            pieces = pack(documents, window, known.value)
             ids = [documents[d][start:start + length].tobytes() for d, start, length, _, _ in pieces]
             column = lambda values: pa.array(values, pa.int64())
             batch = pa.RecordBatch.from_pydict({
@@ -199,21 +289,22 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
             documents.clear()
             return batch
 
-        for batch in parts(batches, 1, SLICE):
-            for name, ids in zip(batch.column(0).to_pylist(), bpe.encode(batch.column(1))):
+        for batch in batches:
+            for name, ids in zip(batch.column(0).to_pylist(), ids_in(batch.column(1))):
                 names.append(name)
-                documents.append(np.append(ids, np.uint32(END)))
-                held += len(documents[-1])
+                documents.append(ids)
+                held += len(ids)
                 if held >= shard:
                     yield flush()
                     held = 0
         if documents:
             yield flush()
-        bpe.forget()
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return rows.mapInArrow(packed, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-                                   "sequence_id bigint, offset bigint, ids binary")
+    # Very common terms part by the next ones, and equal keys by a hash, so no group goes to one task.
+    order = [F.col("keys"), F.xxhash64("doc_id", "ids")]
+    near = tokens.mapInArrow(keyed, "doc_id bigint, ids binary, keys array<int>").repartitionByRange(*order).sortWithinPartitions(*order)
+    return near.select("doc_id", "ids").mapInArrow(packed, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+                                                           "sequence_id bigint, offset bigint, ids binary")
 
 
 #: The encoder in use, kept by a Python worker for its later tasks.

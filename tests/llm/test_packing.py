@@ -49,6 +49,32 @@ def test_windows_hold_similar_documents():
     assert sum(len(t) == 1 for t in windows.values()) > 0.7 * len(windows)
 
 
+def test_neighbours_come_from_all_partitions(spark):
+    """Documents of one topic lie far apart, with more than a shard between them."""
+    rnd = random.Random(8)
+    words = [["".join(rnd.choices("bcdfgklmnprstv", k=2)) + w for w in ("ona", "iru", "eta", "alo")] for _ in range(40)]
+    rows = [(i, " ".join(["the", "of"] * 8 + rnd.choices(words[i % 40], k=40))) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(16, "doc_id")
+    topics = defaultdict(set)
+    for r in packing.pack_documents(docs, window=1024, shard=1 << 14).collect():
+        topics[r.sequence_id].add(r.doc_id % 40)
+    assert sum(len(t) <= 2 for t in topics.values()) > 0.7 * len(topics)
+
+
+def test_neighbours_equal_a_full_search():
+    rnd = random.Random(9)
+    documents = [np.array(rnd.choices(range(3, 90), k=rnd.randint(1, 60)) + [packing.END], np.uint32) for _ in range(30)]
+    terms = packing.Terms.of(documents)
+    index = packing.Index(documents, terms)
+    index.unused[[3, 4]] = False
+    for seed in range(30):
+        def score(d):
+            return sum(terms.scores(np.array([t]), np.array([np.sum(documents[d] == t)]), len(documents[d]))[0]
+                       for t in set(documents[seed].tolist()) - {packing.END} if t in documents[d])
+        want = sorted(((-round(score(d), 9), d) for d in range(30) if d not in (3, 4) and score(d) > 0))
+        assert [round(score(d), 9) for d in index.neighbours(seed)] == [-s for s, _ in want]
+
+
 def test_packing_on_spark(spark):
     text = "It's <|endoftext|> Ünder a b Σας 漢字 123 " * 60
     rows = [(1, text), (2, None), (3, ""), (None, "x y"), (1, text), (5, "z " * 9000)]
