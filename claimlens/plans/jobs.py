@@ -7,9 +7,12 @@ Nothing is collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.operators import accrual, analytics, claims, current_state, enrichment, marts, models, promotions, quality, reports, staging
+from claimlens.operators import (accounts, accrual, analytics, claims, current_state, disputes, drivers, enrichment, marts, models, promotions, quality,
+                                 reports, staging)
 from claimlens.plans import build
 from claimlens.plans.inputs import Inputs
 from claimlens.sources.tables import table_path
@@ -365,3 +368,27 @@ def recovery_funnel(spark: SparkSession, base: str) -> DataFrame:
     current = current_claims(spark, base, "retailer_id", "is_valid", "is_disputed", "deduction_amount", "recovered_amount")
     return analytics.recovery_funnel(current, Inputs(spark, base).retailers)
 
+
+# --- accounts and disputes ----------------------------------------------------------
+
+def account_margin(spark: SparkSession, base: str) -> DataFrame:
+    """What product cost and claims leave of revenue, per retailer, product category and quarter."""
+    current = current_claims(spark, base, "retailer_id", "sku_id", "fiscal_quarter", "deduction_amount", "recovered_amount")
+    i = Inputs(spark, base)
+    return accounts.account_margin(i.raw("shipments"), current, i.products)
+
+
+def claim_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """Claim versions as ledger postings, from which balances of any date can be summed."""
+    return accounts.claim_ledger(Inputs(spark, base).deductions)
+
+
+def dispute_case_files(spark: SparkSession, base: str, as_of: dt.date | None = None) -> DataFrame:
+    """Cases of wrongly claimed money that can still be disputed, with claims, evidence and deadline."""
+    i = Inputs(spark, base)
+    return disputes.dispute_case_files(i.deductions, i.shipments, i.raw("disputes"), i.raw("dispute_terms"), as_of)
+
+
+def otif_claim_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """How far each warehouse, carrier and retailer drives OTIF claims, apart from the others."""
+    return drivers.otif_claim_drivers(Inputs(spark, base).raw("shipments"), current_claims(spark, base, "shipment_id", "reason_code"))

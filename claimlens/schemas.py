@@ -8,10 +8,12 @@ a job instead of producing NULL-filled results.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -70,6 +72,14 @@ REASON_CODES = _schema(
     ("code", S), ("description", S), ("typically_valid", D),
 )
 
+DISPUTES = _schema(
+    ("dispute_id", LongType()), ("deduction_id", S), ("filed_date", DT), ("submitted_via", S), ("documents", ArrayType(S)),
+)
+
+DISPUTE_TERMS = _schema(
+    ("retailer_id", S), ("dispute_window_days", I),
+)
+
 RAW_TABLES: dict[str, StructType] = {
     "shipments": SHIPMENTS,
     "deductions": DEDUCTIONS,
@@ -79,6 +89,8 @@ RAW_TABLES: dict[str, StructType] = {
     "products": PRODUCTS,
     "carriers": CARRIERS,
     "reason_codes": REASON_CODES,
+    "disputes": DISPUTES,
+    "dispute_terms": DISPUTE_TERMS,
 }
 
 FACT_TABLES = ("shipments", "deductions", "promotions")
