@@ -106,6 +106,13 @@ class ColumnBpe:
         return [tokens[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
 
 
+def count_in_each(documents: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``document, term, count`` of each term in each document, by place of the document and then term."""
+    keys = np.repeat(np.arange(len(documents), dtype=np.int64) << 32, list(map(len, documents))) + np.concatenate(documents)
+    keys, counts = np.unique(keys, return_counts=True)
+    return keys >> 32, keys & 0xFFFFFFFF, counts
+
+
 class Terms(NamedTuple):
     """What all documents together say about terms. Its size is bounded by the vocabulary."""
 
@@ -115,7 +122,7 @@ class Terms(NamedTuple):
 
     @classmethod
     def of(cls, documents: list[np.ndarray]) -> Terms:
-        spread = np.bincount(np.concatenate([np.unique(d) for d in documents]))
+        spread = np.bincount(count_in_each(documents)[1])
         return cls(len(documents), sum(map(len, documents)) / len(documents), spread)
 
     def scores(self, term: np.ndarray, count: np.ndarray, length: np.ndarray | int) -> np.ndarray:
@@ -130,9 +137,7 @@ class Index:
 
     def __init__(self, documents: list[np.ndarray], terms: Terms):
         lengths = np.array(list(map(len, documents)))
-        keys = np.repeat(np.arange(len(documents), dtype=np.int64) << 32, lengths) + np.concatenate(documents)
-        keys, counts = np.unique(keys, return_counts=True)
-        document, term = keys >> 32, keys & 0xFFFFFFFF
+        document, term, counts = count_in_each(documents)
         score = terms.scores(term, counts, lengths[document])
         self.terms_at = np.searchsorted(document, np.arange(len(documents) + 1))
         self.terms = term
@@ -212,13 +217,11 @@ def count_terms(tokens: DataFrame) -> Terms:
     """In how many documents each term occurs, counted over all of them."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spread = total = np.zeros(0, np.int64)
-        for batch in batches:
-            for ids in ids_in(batch.column(0)):
-                found = np.bincount(ids)
-                if len(found) > len(spread):
-                    spread, total = (np.pad(a, (0, len(found) - len(a))) for a in (spread, total))
-                spread[:len(found)] += found > 0
-                total[:len(found)] += found
+        for batch in parts(batches, 0, SLICE):
+            _, term, n = count_in_each(ids_in(batch.column(0)))
+            size = max(len(spread), int(term.max()) + 1)
+            spread = np.pad(spread, (0, size - len(spread))) + np.bincount(term, minlength=size)
+            total = np.pad(total, (0, size - len(total))) + np.bincount(term, n, size).astype(np.int64)
         term = np.flatnonzero(spread)
         yield pa.RecordBatch.from_pydict({"term": term, "documents": spread[term], "n": total[term]})
 
@@ -231,19 +234,24 @@ def count_terms(tokens: DataFrame) -> Terms:
     return Terms(documents, float(rows["n"].sum()) / max(documents, 1), spread)
 
 
-def telling_terms(ids: np.ndarray, terms: Terms, group: float) -> list[int]:
-    """The ``KEYS`` terms to sort a document by.
+def telling_terms(documents: list[np.ndarray], terms: Terms, group: float) -> np.ndarray:
+    """The ``KEYS`` terms to sort each document by; -1 where it has no more.
 
     The first is the one of the highest score among terms common enough to fill
     a ``group`` of documents, so that similar documents agree on it. The others
     may be rarer, and part groups that are too large for one shard.
     """
-    term, count = np.unique(ids, return_counts=True)
-    score = terms.scores(term, count, len(ids))
-    spread, keys = terms.spread[term], []
+    document, term, count = count_in_each(documents)
+    score = terms.scores(term, count, np.array(list(map(len, documents)))[document])
+    spread, free = terms.spread[term], term != END
+    begins = np.searchsorted(document, np.arange(len(documents)))
+    keys = np.full((len(documents), KEYS), -1, np.int32)
     for i in range(KEYS):
-        fits = (spread >= max(2.0, group / 8 ** i)) & (term != END) & ~np.isin(term, keys)
-        keys.append(int(term[fits][np.argmax(score[fits])]) if fits.any() else -1)
+        fits = np.where(free & (spread >= max(2.0, group / 8 ** i)), score, 0)
+        at = np.flatnonzero((fits > 0) & (fits == np.maximum.reduceat(fits, begins)[document]))
+        found, first = np.unique(document[at], return_index=True)  # the lowest term of equal ones
+        keys[found, i] = term[at[first]]
+        free[at[first]] = False
     return keys
 
 
@@ -264,13 +272,15 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
     # A group fills a shard, or a small part of a table that has few of them.
     group = min(shard / max(terms.length, 1), terms.documents / 64)
 
+    names = [f"key_{i}" for i in range(KEYS)]
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = [telling_terms(ids, known.value, group) for ids in ids_in(batch.column(1))]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "ids": batch.column(1), "keys": pa.array(keys, pa.list_(pa.int32()))})
+        for batch in parts(batches, 1, SLICE):
+            keys = telling_terms(ids_in(batch.column(1)), known.value, group)
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, keys.T)], ["doc_id", "ids", *names])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, documents, held = [], [], 0
+        owners, documents, held = [], [], 0
         sequence = TaskContext.get().partitionId() << 33
 
         def flush() -> pa.RecordBatch:
@@ -279,19 +289,19 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
             ids = [documents[d][start:start + length].tobytes() for d, start, length, _, _ in pieces]
             column = lambda values: pa.array(values, pa.int64())
             batch = pa.RecordBatch.from_pydict({
-                "doc_id": column([names[p[0]] for p in pieces]), "start": column([p[1] for p in pieces]),
+                "doc_id": column([owners[p[0]] for p in pieces]), "start": column([p[1] for p in pieces]),
                 "length": column([p[2] for p in pieces]), "ids_crc32": column([zlib.crc32(i) for i in ids]),
                 "doc_tokens": column([len(documents[p[0]]) for p in pieces]),
                 "sequence_id": column([sequence + p[3] for p in pieces]), "offset": column([p[4] for p in pieces]),
                 "ids": pa.array(ids, pa.binary())})
             sequence += pieces[-1][3] + 1
-            names.clear()
+            owners.clear()
             documents.clear()
             return batch
 
         for batch in batches:
             for name, ids in zip(batch.column(0).to_pylist(), ids_in(batch.column(1))):
-                names.append(name)
+                owners.append(name)
                 documents.append(ids)
                 held += len(ids)
                 if held >= shard:
@@ -301,8 +311,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, id_col: str =
             yield flush()
 
     # Very common terms part by the next ones, and equal keys by a hash, so no group goes to one task.
-    order = [F.col("keys"), F.xxhash64("doc_id", "ids")]
-    near = tokens.mapInArrow(keyed, "doc_id bigint, ids binary, keys array<int>").repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [*names, F.xxhash64("doc_id", "ids")]
+    near = tokens.mapInArrow(keyed, "doc_id bigint, ids binary, " + ", ".join([f"{n} int" for n in names])).repartitionByRange(*order).sortWithinPartitions(*order)
     return near.select("doc_id", "ids").mapInArrow(packed, "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
                                                            "sequence_id bigint, offset bigint, ids binary")
 
