@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 
 from claimlens.operators import claims as rules
-from claimlens.operators import enrichment, marts, reports
+from claimlens.operators import enrichment, marts, quality, reports
 from claimlens.operators.staging import stage_deductions, stage_shipments
 from tests import rows as R
 
@@ -250,3 +250,16 @@ def test_names_fold_sharp_s_and_final_sigma(spark):
     names = spark.createDataFrame([(" Straße",), ("STRASSE\t",), ("ΟΔΟΣ",), ("οδος",)], "n string")
     got = [r[0] for r in names.select(normalized_name(F.col("n"))).collect()]
     assert got[0] == got[1] == "strasse" and got[2] == got[3]
+
+
+def test_repeated_claims_differ_in_any_column(spark):
+    raw = R.claims(
+        spark,
+        *[dict(deduction_id="same", net_loss=n) for n in (0.0, -0.0, 0.0)],
+        dict(deduction_id="moved", promo_id="P", reason_description=None), dict(deduction_id="moved", promo_id=None, reason_description="P"),
+        dict(deduction_id="null", recovered_amount=None), dict(deduction_id="null", recovered_amount=0.0),
+        dict(deduction_id="nulls", recovered_amount=None), dict(deduction_id="nulls", recovered_amount=None),
+        dict(deduction_id="once"), dict(deduction_id=None), dict(deduction_id=None))
+    got = {r.deduction_id: (r.row_count, r.versions, r.exact_repeats, r.amount_changed)
+           for r in quality.duplicate_claim_versions(raw).collect()}
+    assert got == {"same": (3, 1, 2, False), "moved": (2, 1, 0, False), "null": (2, 1, 0, True), "nulls": (2, 1, 1, False)}

@@ -54,3 +54,9 @@ def test_worklist_does_not_window_over_retailers(spark):
                                   "reason_code_pareto", "gross_deduction_forecast"])
 def test_claim_analyses_leave_long_notes_unread(spark, name):
     assert "reason_description" not in plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+
+
+def test_repeated_claims_are_counted_without_carrying_whole_rows(spark):
+    text = plan(jobs.duplicate_claim_versions(spark, data_dir("sf0.001")))
+    shuffled = [line for line in text.splitlines() if "hashpartitioning(" in line]
+    assert shuffled and not any("reason_description" in line for line in shuffled)
