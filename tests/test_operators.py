@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from claimlens.operators import analytics, current_state
+from claimlens.operators import analytics, current_state, models
 from claimlens.operators.ranking import rank_within, sample_within
 from claimlens.plans import jobs
 from claimlens.plans.inputs import Inputs
@@ -114,6 +114,15 @@ def test_validity_model_auc(spark):
     assert m.where((F.col("p_valid") < 0) | (F.col("p_valid") > 1)).count() == 0
 
 
+def test_training_tasks_take_a_bounded_number_of_claims(spark):
+    claims = spark.range(0, 1000, 1, 2)
+    dealt = models._materialised(claims, rows=100)
+    assert dealt.rdd.getNumPartitions() == 10
+    assert max(map(len, dealt.rdd.glom().collect())) <= 110
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert models._materialised(claims).rdd.getNumPartitions() == 2
+
+
 def test_forecast_matches_least_squares(spark):
     import numpy as np
     from claimlens.functions.numeric import cents
