@@ -20,12 +20,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.bpe import PIECES, WordBpe, WordIds, read_vocabulary
+from claimlens.llm.bpe import PIECES, WORD_END, WordBpe, WordIds, read_vocabulary
 from claimlens.llm.common import parts, read, stored
 
 WINDOW = 4096
@@ -38,65 +39,90 @@ NEIGHBOURS = 32
 #: Telling terms that documents are sorted by.
 KEYS = 3
 K1, B = 1.2, 0.75
-#: Pieces of words whose ids a Python worker remembers.
-LIMIT = 500_000
 #: Bytes of text that are encoded at once.
 SLICE = 1 << 24
 PIECES_AND_ENDS = regex.compile(PIECES.pattern + "|\n")
 
 
-class PieceIds(dict):
-    """Ids of pieces by the library's own merging, as little-endian 32-bit integers. Forgets all at ``LIMIT`` pieces."""
+def lines(words: pa.Array) -> str:
+    """All words in one text, each with a line end."""
+    return pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("\n", words.type))[0].as_py() + "\n" * (len(words) > 0)
+
+
+class PieceBpe:
+    """Encodes many pieces at once.
+
+    Tiktoken gives the same ids as the tokenizers library where the vocabulary
+    numbers its tokens by merge rank; the library does the rest. No piece holds
+    a line end, so one stands for the end of the piece.
+    """
 
     def __init__(self, bpe: WordBpe, definition: str):
-        super().__init__()
-        self.symbols, self.model = bpe.symbols, tokenizers.Tokenizer.from_str(definition).model
+        self.symbols = bpe.symbols
+        self.last = np.zeros(max(bpe.strings) + 1, bool)
+        self.last[[i for token, i in bpe.ids.items() if token.endswith(WORD_END)]] = True
+        values = {symbol: byte for byte, symbol in enumerate(bpe.symbols)}
+        ranks = {bytes([values[c] for c in token.removesuffix(WORD_END)]) + b"\n" * token.endswith(WORD_END): i
+                 for token, i in bpe.ids.items() if token not in bpe.special}
+        merges = [bpe.ids[a + b] for a, b in bpe.ranks]
+        single = [bpe.ids.get(symbol + end, len(self.last)) for symbol in bpe.symbols for end in ("", WORD_END)]
+        self.fast = self.model = None
+        if [max(single), *merges] == sorted({max(single), *merges}) and len(ranks) == len(single) + len(merges):
+            self.fast = tiktoken.Encoding("pieces", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        else:
+            self.model = tokenizers.Tokenizer.from_str(definition).model
 
-    def __missing__(self, piece: str) -> bytes:
-        if piece == "\n":
-            return b""
-        if len(self) >= LIMIT:
-            self.clear()
-        symbols = piece if piece.isascii() else "".join([self.symbols[b] for b in piece.encode()])
-        ids = [token.id for token in self.model.tokenize(symbols)]
-        self[piece] = value = struct.pack(f"<{len(ids)}I", *ids)
-        return value
+    def encode(self, text: str) -> pa.Array:
+        """The ids of the piece in each line, as little-endian 32-bit integers."""
+        if self.fast is None:
+            pieces = ["".join([self.symbols[b] for b in piece.encode()]) for piece in text.split("\n") if piece]
+            ids = [[token.id for token in self.model.tokenize(piece)] for piece in pieces]
+            return pa.array([struct.pack(f"<{len(i)}I", *i) for i in ids], pa.large_binary())
+        ids = self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4")
+        ends = np.append(0, np.flatnonzero(self.last[ids]) + 1) * 4
+        return pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
 
 
 class ColumnBpe:
-    """Encodes whole columns: distinct words are cut in one go, and each distinct piece is looked up once."""
+    """Encodes whole columns: distinct words are cut in one go, and each distinct piece is encoded once."""
 
     def __init__(self, definition: str):
         bpe = WordBpe(definition)
-        self.words, self.pieces = WordIds(bpe), PieceIds(bpe, definition)
+        self.words, self.pieces = WordIds(bpe), PieceBpe(bpe, definition)
         plain = [chr(c) for c in range(0x250) if chr(c).isprintable() and chr(c) not in bpe.special_starts | {" "}]
         self.plain = "^[" + "".join([f"\\x{{{ord(c):x}}}" for c in plain]) + "]*$"
 
     def forget(self) -> None:
         """Frees what was remembered, so that a waiting Python worker holds little memory."""
         self.words.clear()
-        self.pieces.clear()
+
+    def letter_words(self, words: pa.Array) -> pa.Array:
+        """The ids of words of Latin letters only: each is one piece."""
+        return self.pieces.encode(lines(words).lower())
 
     def plain_words(self, words: pa.Array) -> pa.Array:
         """The ids of words of Latin letters and printable signs without special tokens."""
-        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("\n", words.type))[0].as_py() + "\n" * (len(words) > 0)
-        pieces = pa.array(PIECES_AND_ENDS.findall(unicodedata.normalize("NFC", text).lower()), pa.string()).dictionary_encode()
-        names = pieces.dictionary.to_pylist()
-        ids = pa.array([self.pieces[p] for p in names], pa.large_binary()).take(pieces.indices)
-        ends = np.cumsum(pc.binary_length(ids).to_numpy())
-        if names:
-            ends = ends[pieces.indices.to_numpy() == names.index("\n")]
-        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(np.append(0, ends).astype(np.int64)), ids.buffers()[2]])
+        found = PIECES_AND_ENDS.findall(unicodedata.normalize("NFC", lines(words)).lower())
+        pieces = pa.array(["\n", *found], pa.string()).dictionary_encode()  # the line end comes first and has no ids
+        ids = self.pieces.encode("\n".join(pieces.dictionary[1:].to_pylist()) + "\n")
+        ids = pa.concat_arrays([pa.array([b""], pa.large_binary()), ids]).take(pieces.indices)
+        at = pieces.indices.to_numpy() == 0
+        ends = np.cumsum(pc.binary_length(ids).to_numpy())[at]
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends.astype(np.int64)), ids.buffers()[2]])
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The token ids of each text."""
         words = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         coded = words.flatten().dictionary_encode()
         plain = pc.match_substring_regex(coded.dictionary, self.plain)
+        # A small dotted I is two characters, of which one is no letter.
+        letters = pc.and_(plain, pc.and_not(pc.utf8_is_alpha(coded.dictionary), pc.match_substring(coded.dictionary, "\u0130")))
         others = coded.dictionary.filter(pc.invert(plain)).cast(pa.binary()).to_pylist()
-        ids = pa.concat_arrays([self.plain_words(coded.dictionary.filter(plain)),
+        ids = pa.concat_arrays([self.letter_words(coded.dictionary.filter(letters)),
+                                self.plain_words(coded.dictionary.filter(pc.and_not(plain, letters))),
                                 pa.array([self.words[w] for w in others], pa.large_binary())])
-        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        kind = 2 - plain.to_numpy(zero_copy_only=False).astype(np.int8) - letters.to_numpy(zero_copy_only=False)
+        order = np.argsort(kind, kind="stable")
         place = np.empty_like(order)
         place[order] = np.arange(len(order))
         ids = ids.take(pa.array(place[coded.indices.to_numpy()]))

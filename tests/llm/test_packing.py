@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import tokenizers
 
 from claimlens.llm import packing
@@ -90,3 +91,16 @@ def test_packing_on_spark(spark):
         part = np.array(ids[r.start:r.start + r.length], "<u4").tobytes()
         assert bytes(r.ids) == part and r.ids_crc32 == zlib.crc32(part)
     assert packing.pack_documents(docs.limit(0)).count() == 0
+
+
+def test_latin_words_get_the_ids_of_the_library():
+    definition = packing.read_vocabulary()
+    bpe, library = packing.ColumnBpe(definition), tokenizers.Tokenizer.from_str(definition)
+    assert bpe.pieces.fast
+    letters = [chr(c) for c in range(0x250) if chr(c).isalpha()]
+    words = [w for c in letters for w in (c, f"a{c}", f"{c}b.")] + [t.removesuffix("</w>") for t in bpe.words.bpe.ids if t.isascii()]
+    expected = [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+    assert [ids.tolist() for ids in bpe.encode(pa.array(words))] == expected
+    # A vocabulary that is not numbered by merge rank takes the other way.
+    bpe.pieces.fast, bpe.pieces.model = None, library.model
+    assert [ids.tolist() for ids in bpe.encode(pa.array(words[:3000]))] == expected[:3000]
